@@ -11,6 +11,8 @@ reaches the shuffle as one row per map task.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,21 @@ def resolve_versions(df: DataFrame, key: list[str], values: list[str]) -> tuple[
     return clean, conflicts
 
 
+@contextmanager
+def resolved(clean: DataFrame, conflicts: DataFrame):
+    """Keep the per-key resolution persisted while both its outputs are written.
+
+    ``clean`` and ``conflicts`` come from the same aggregation; persisting
+    it lets the clean table and the quarantine share one shuffle.
+    """
+    clean_p, conflicts_p = clean.persist(), conflicts.persist()
+    try:
+        yield clean_p, conflicts_p
+    finally:
+        clean_p.unpersist()
+        conflicts_p.unpersist()
+
+
 def conflicting_versions(df: DataFrame, conflicts: DataFrame, key: list[str]) -> DataFrame:
     """Every distinct version of the conflicting keys, for quarantine."""
     return df.join(conflicts, key, "left_semi").distinct()

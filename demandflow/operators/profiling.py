@@ -129,6 +129,21 @@ def unpivot_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
 
 
+def two_pass(df: DataFrame, build) -> DataFrame:
+    """Run ``build`` over ``df`` persisted, then materialize its (small) result.
+
+    Profiles that first fit a statistic and then use it read their input
+    twice; persisting it spares recomputing its lineage.  The result is
+    checkpointed to the shared checkpoint folder so the input can be
+    released before returning.
+    """
+    cached = df.persist()
+    try:
+        return build(cached).checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def _column_ranges(df: DataFrame, cols: list[str]) -> dict[str, dict]:
     """n, sample std, min and max per column: one aggregated row."""
     aggs = []

@@ -35,11 +35,12 @@ def product_days_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.product_days(spark, data_dir)
     clean, conflicts = cleaning.resolve_versions(raw, cleaning.PRODUCT_DAY_KEY,
                                                  cleaning.PRODUCT_DAY_VALUES)
-    write_parquet(cleaning.conflicting_versions(raw, conflicts, cleaning.PRODUCT_DAY_KEY),
-                  output_path(spark, data_dir, "quarantine", "product_days_conflict"))
     table = output_path(spark, data_dir, "tables", "product_days_clean")
-    write_parquet(clean.select("date", "product_id", "location_id", *cleaning.PRODUCT_DAY_VALUES),
-                  table)
+    with cleaning.resolved(clean, conflicts) as (clean, conflicts):
+        write_parquet(cleaning.conflicting_versions(raw, conflicts, cleaning.PRODUCT_DAY_KEY),
+                      output_path(spark, data_dir, "quarantine", "product_days_conflict"))
+        write_parquet(clean.select("date", "product_id", "location_id",
+                                   *cleaning.PRODUCT_DAY_VALUES), table)
     return spark.read.parquet(table)
 
 
@@ -51,10 +52,11 @@ def write_product_features(spark: SparkSession, data_dir: str) -> str:
     raw = inputs.product_days(spark, data_dir)
     clean, conflicts = cleaning.resolve_versions(raw, cleaning.PRODUCT_DAY_KEY,
                                                  cleaning.PRODUCT_DAY_VALUES)
-    write_parquet(cleaning.conflicting_versions(raw, conflicts, cleaning.PRODUCT_DAY_KEY),
-                  output_path(spark, data_dir, "quarantine", "product_days_conflict"))
     folder = feature_folder(spark, data_dir)
-    write_csv(features.product_features(clean), folder)
+    with cleaning.resolved(clean, conflicts) as (clean, conflicts):
+        write_parquet(cleaning.conflicting_versions(raw, conflicts, cleaning.PRODUCT_DAY_KEY),
+                      output_path(spark, data_dir, "quarantine", "product_days_conflict"))
+        write_csv(features.product_features(clean), folder)
     return folder
 
 
@@ -107,19 +109,23 @@ def product_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histograms of five product features."""
-    return profiling.histograms(inputs.product_training_rows(spark, data_dir), PROFILE_COLUMNS, bins)
+    return profiling.two_pass(inputs.product_training_rows(spark, data_dir),
+                              lambda rows: profiling.histograms(rows, PROFILE_COLUMNS, bins))
 
 
 def product_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Gaussian kernel density curves of five product features."""
-    return profiling.density_curves(inputs.product_training_rows(spark, data_dir), PROFILE_COLUMNS)
+    return profiling.two_pass(inputs.product_training_rows(spark, data_dir),
+                              lambda rows: profiling.density_curves(rows, PROFILE_COLUMNS))
 
 
 def approx_density_curves(spark: SparkSession, data_dir: str,
                           max_relative_error: float = 0.01) -> DataFrame:
     """Kernel density curves within ``max_relative_error`` of each column's peak."""
-    return profiling.approx_density_curves(inputs.product_training_rows(spark, data_dir),
-                                           PROFILE_COLUMNS, max_relative_error=max_relative_error)
+    return profiling.two_pass(
+        inputs.product_training_rows(spark, data_dir),
+        lambda rows: profiling.approx_density_curves(rows, PROFILE_COLUMNS,
+                                                     max_relative_error=max_relative_error))
 
 
 def product_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +145,11 @@ def training_matrix_rows(rows: DataFrame) -> DataFrame:
 def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised six-feature matrix and units target, written as Parquet."""
     table = output_path(spark, data_dir, "exports", "training_matrix")
-    write_parquet(training_matrix_rows(inputs.product_training_rows(spark, data_dir)), table)
+    rows = inputs.product_training_rows(spark, data_dir).persist()
+    try:
+        write_parquet(training_matrix_rows(rows), table)
+    finally:
+        rows.unpersist()
     return spark.read.parquet(table)
 
 

@@ -40,10 +40,11 @@ def store_days_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, conflicts = cleaning.resolve_versions(typed, cleaning.STORE_DAY_KEY,
                                                  cleaning.STORE_DAY_VALUES)
     write_parquet(bad, output_path(spark, data_dir, "quarantine", "store_days_bad_date"))
-    write_parquet(cleaning.conflicting_versions(typed, conflicts, cleaning.STORE_DAY_KEY),
-                  output_path(spark, data_dir, "quarantine", "store_days_conflict"))
     table = output_path(spark, data_dir, "tables", "store_days_clean")
-    write_parquet(clean.select(*STORE_DAY_COLUMNS), table)
+    with cleaning.resolved(clean, conflicts) as (clean, conflicts):
+        write_parquet(cleaning.conflicting_versions(typed, conflicts, cleaning.STORE_DAY_KEY),
+                      output_path(spark, data_dir, "quarantine", "store_days_conflict"))
+        write_parquet(clean.select(*STORE_DAY_COLUMNS), table)
     return spark.read.parquet(table)
 
 
