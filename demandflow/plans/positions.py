@@ -33,3 +33,45 @@ def stock_position_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(checked.where(F.col("issue").isNull()).drop("issue"),
                   output_path(spark, data_dir, "tables", "stock_positions_valid"))
     return failing.select("position_id", "Store", "issue")
+
+
+def store_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each store should order now, from its own sales history and latest stock.
+
+    Per store with trading days: the forecast is the mean sales of its last
+    three trading days, the deviation is the sample deviation of its trading-day
+    sales, and the position is its latest snapshot (latest as_of, then latest
+    updated_at, then larger position_id).  From these: the service-level safety
+    stock and restock order, and the lead-time reorder quantity.  Stores without
+    a position get NULL decisions.
+    """
+    from pyspark.sql import Window
+
+    from demandflow.operators import decisions
+    from demandflow.plans import inputs
+
+    days = inputs.clean_trading_days(spark, data_dir)
+    recent = Window.partitionBy("Store").orderBy("Date").rowsBetween(-2, 0)
+    trailing = days.select("Store", "Date", "Sales",
+                           F.avg(F.col("Sales").cast("double")).over(recent).alias("trailing"))
+    per_store = trailing.groupBy("Store").agg(
+        F.max("Date").alias("last_trading_date"),
+        F.max_by("trailing", "Date").alias("forecast"),
+        F.stddev_samp(F.col("Sales").cast("double")).alias("sales_std_dev"),
+    )
+    latest = current_positions(read_table(spark, data_dir, "stock_positions"))
+    newest = latest.groupBy("Store").agg(
+        F.max(F.struct("as_of", "updated_at", "position_id", "current_inventory",
+                       "lead_time_days", "daily_demand_rate", "safety_stock",
+                       "service_level")).alias("_p"))
+    rows = per_store.join(newest, "Store", "left").select(
+        "Store", "last_trading_date", "forecast", "sales_std_dev", "_p.*")
+    restock = decisions.restock_quantity(F.col("forecast"), F.col("current_inventory"),
+                                         F.col("lead_time_days"), F.col("sales_std_dev"),
+                                         F.col("service_level"))
+    reorder = decisions.reorder_quantity(F.col("forecast"), F.col("current_inventory"),
+                                         F.col("lead_time_days"), F.col("daily_demand_rate"),
+                                         F.col("safety_stock"), F.col("position_id").isNotNull())
+    return rows.select("Store", "last_trading_date", "forecast", "sales_std_dev", "position_id",
+                       "as_of", restock.safety_units.alias("safety_units"),
+                       restock.quantity.alias("restock_qty"), reorder.alias("reorder_qty"))

@@ -32,6 +32,17 @@ def write_sorted_csv(df: DataFrame, path: str, by: list[str]) -> None:
     write_csv(df.orderBy(*by), path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV file or folder with a header.
+
+    With a schema nothing is inferred; without one, Spark infers the types in
+    an extra pass over the data (convenient for exploration, not for jobs).
+    """
+    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
 def read_csv_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read every part file of a CSV folder with a declared schema."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
