@@ -66,12 +66,10 @@ def store_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
                        "service_level")).alias("_p"))
     rows = per_store.join(newest, "Store", "left").select(
         "Store", "last_trading_date", "forecast", "sales_std_dev", "_p.*")
-    restock = decisions.restock_quantity(F.col("forecast"), F.col("current_inventory"),
-                                         F.col("lead_time_days"), F.col("sales_std_dev"),
-                                         F.col("service_level"))
+    rows = decisions.with_restock(rows, "forecast", "current_inventory", "lead_time_days",
+                                  "sales_std_dev", "service_level")
     reorder = decisions.reorder_quantity(F.col("forecast"), F.col("current_inventory"),
                                          F.col("lead_time_days"), F.col("daily_demand_rate"),
                                          F.col("safety_stock"), F.col("position_id").isNotNull())
     return rows.select("Store", "last_trading_date", "forecast", "sales_std_dev", "position_id",
-                       "as_of", restock.safety_units.alias("safety_units"),
-                       restock.quantity.alias("restock_qty"), reorder.alias("reorder_qty"))
+                       "as_of", "safety_units", "restock_qty", reorder.alias("reorder_qty"))
