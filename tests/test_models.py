@@ -81,7 +81,9 @@ def test_batch_scoring_isolates_errors_and_stream_equals_batch(spark, sf001):
 
 
 def test_replenishment_plan_rows(spark, sf001):
-    plan = requests.replenishment_plan(spark, sf001).collect()
+    plan_df = requests.replenishment_plan(spark, sf001)
+    assert dict(plan_df.dtypes)["Store"] == "bigint"
+    plan = plan_df.collect()
     valid = requests.request_validation(spark, sf001).where(F.col("error").isNull()).count()
     assert len(plan) == valid
     for r in plan:
