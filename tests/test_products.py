@@ -175,3 +175,18 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
 def math_ceil(x: float) -> int:
     import math
     return math.ceil(x)
+
+
+def test_eda_report_sections_agree_with_the_export(spark, sf001):
+    report = products.product_eda_report(spark, sf001).collect()
+    n = products.inputs.product_training_rows(spark, sf001).count()
+    sections = {r.section for r in report}
+    assert sections == {"summary", "missing", "histogram", "density", "correlation", "training_matrix"}
+    hist = [r for r in report if r.section == "histogram" and r.column_name == "units_sold"]
+    assert len(hist) == 20 and sum(r.value for r in hist) == n
+    counts = {r.column_name: r.value for r in report if r.section == "summary" and r.item == "count"}
+    assert set(counts.values()) == {float(n)}
+    assert all(r.value == 0 for r in report if r.section == "missing")
+    matrix = [r.value for r in report if r.section == "training_matrix"]
+    assert matrix == [float(n)]
+    assert len([r for r in report if r.section == "correlation"]) == 36
