@@ -43,3 +43,17 @@ def test_dedup_is_idempotent_and_order_free(spark, sf001):
     assert sorted(tuple(r) for r in shuffled.collect()) == once
     keys = [(r[0], r[1]) for r in once]
     assert len(keys) == len(set(keys))
+
+
+def test_product_conflicts_quarantine_every_version(spark, odd):
+    from demandflow.plans import products
+
+    clean = products.product_days_dedup(spark, odd)
+    quarantined = spark.read.parquet(output_path(spark, odd, "quarantine", "product_days_conflict"))
+    raw = read_table(spark, odd, "product_days")
+    key = cleaning.PRODUCT_DAY_KEY
+    per_key = raw.distinct().groupBy(*key).count()
+    conflicting = per_key.where(F.col("count") > 1)
+    assert quarantined.count() == conflicting.agg(F.sum("count")).first()[0]
+    assert quarantined.join(clean, key, "left_semi").count() == 0
+    assert clean.count() == per_key.where(F.col("count") == 1).count()
