@@ -33,3 +33,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def with_smallest_id(grouped: DataFrame, id_column: str) -> DataFrame:
+    """Add ``component_id``, the smallest id of each ``group``, and ``kept``, true for one row of it.
+
+    ``row`` numbers the rows; null ids come last.
+    """
+    order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column), F.col("row"))
+    firsts = grouped.groupBy("group").agg(F.min(order).alias("first"))
+    return grouped.join(firsts, "group").select(
+        *[c for c in grouped.columns if c != "group"], F.col(f"first.{id_column}").alias("component_id"),
+        (F.col("row") == F.col("first.row")).alias("kept"))

@@ -9,7 +9,7 @@ so ordinary shuffling by digest is balanced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,15 +47,16 @@ def frequent_values(df: DataFrame, column: str, counters: int) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     counters: int = COUNTERS) -> DataFrame:
+                     counters: int = COUNTERS, digest: Callable[[Column], Column] = text_digest) -> DataFrame:
     """One row per document: which document of equal text stays, and how many share the text.
 
     Columns: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
     The smallest id stays; ids that are null come last. Of repeated rows with
-    that id exactly one is marked kept. Null texts equal empty ones.
+    that id exactly one is marked kept. Null texts equal empty ones. ``digest``
+    says what makes texts equal.
     """
     digests = staged(docs.select(
-        F.col(id_column).alias("doc_id"), text_digest(F.col(text_column)).alias("text_sha256"))
+        F.col(id_column).alias("doc_id"), digest(F.col(text_column)).alias("text_sha256"))
         .withColumn("row", F.monotonically_increasing_id()), "digests")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row"))
     candidates = F.broadcast(frequent_values(digests, "text_sha256", counters))

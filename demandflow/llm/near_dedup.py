@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.llm.components import connected_components
+from demandflow.llm.components import connected_components, with_smallest_id
 from demandflow.llm.staging import keep_decided, small_or_shuffled, staged
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, shingle_sets
@@ -98,27 +98,18 @@ def sketch_similarity(a: Column, b: Column) -> Column:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(free)
 
 
-class _Verifier:
-    """Confirms pairs of rows on the full shingle sets of their texts."""
+def _as_similar(a: Column, b: Column, threshold: float) -> Column:
+    """Whether two arrays of distinct shingles have at least this Jaccard similarity."""
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= round(100 * threshold) * (F.size(a) + F.size(b) - common)
 
-    def __init__(self, source: DataFrame, sets: DataFrame, width: int, threshold: float):
-        self.source, self.sets, self.width = source, sets, width
-        self.percent = round(100 * threshold)
 
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        pairs = staged(pairs, "pairs")
-        rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-        wanted = staged(self.sets.select("row", "doc_id", "text_key").join(rows, "row"), "wanted")
-        texts, wanted = self.source.alias("t"), small_or_shuffled(wanted).alias("w")
-        full = staged(
-            texts.join(wanted, F.expr("t.doc_id <=> w.doc_id and t.text_key = w.text_key"))
-            .select("w.row", _full_sets(self.width)("t.text").alias("shingles")), "sets")
-        a = full.select(F.col("row").alias("a"), F.col("shingles").alias("set_a"))
-        b = full.select(F.col("row").alias("b"), F.col("shingles").alias("set_b"))
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - common
-        links = pairs.join(a, "a").join(b, "b").where(100 * common >= self.percent * union)
-        return staged(links.select("a", "b").distinct(), "links")
+def _sets_of(rows: DataFrame, signed: DataFrame, source: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of some rows, computed anew from their texts."""
+    wanted = staged(signed.select("row", "doc_id", "text_key").join(rows.distinct(), "row"), "wanted")
+    texts, wanted = source.alias("t"), small_or_shuffled(wanted).alias("w")
+    same = F.expr("t.doc_id <=> w.doc_id and t.text_key = w.text_key")
+    return staged(texts.join(wanted, same).select("w.row", _full_sets(width)("t.text").alias("shingles")), "shingles")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -142,41 +133,47 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      "members")
     sets = staged(signed.join(members.where("class = row and n_shingles > 0").select("row"), "row")
                   .select("row", "doc_id", "text_key", "sketch", "bands"), "sets")
-    verifier = _Verifier(source, sets, shingle_words, threshold)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("row").alias("a"), F.col("sketch").alias("sketch_a"))
-        b = sets.select(F.col("row").alias("b"), F.col("sketch").alias("sketch_b"))
-        near = sketch_similarity(F.col("sketch_a"), F.col("sketch_b")) >= threshold - MARGIN
-        return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
+    def sides(table: DataFrame, column: str) -> list[DataFrame]:
+        return [table.select(F.col("row").alias(side), F.col(column).alias(f"{column}_{side}")) for side in "ab"]
+
+    def maybe(a: str, b: str) -> Column:
+        return sketch_similarity(F.col(a), F.col(b)) >= threshold - MARGIN
 
     buckets = sets.select("row", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("row").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    # Each bucket's name picks its own centre, so members of a large group meet many different ones.
+    chosen = F.min(F.col("row").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
+    centres = buckets.groupBy("bucket").agg(chosen.alias("centre"), F.count("*").alias("n")).where("n > 1")
     shared = staged(buckets.join(centres, "bucket").select("bucket", "row", "centre"), "shared")
-    to_centre = shared.where("row <> centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
-    links = verifier.confirmed(similar(to_centre))
+    to_centre = shared.where("row <> centre").select(
+        F.greatest("row", "centre").alias("a"), F.least("row", "centre").alias("b")).distinct()
+    a, b = sides(sets, "sketch")
+    pairs = staged(to_centre.join(a, "a").join(b, "b").where(maybe("sketch_a", "sketch_b")).select("a", "b"), "pairs")
+    a, b = sides(_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("row")), sets, source, shingle_words), "shingles")
+    links = staged(pairs.join(a, "a").join(b, "b").where(_as_similar(F.col("shingles_a"), F.col("shingles_b"), threshold))
+                   .select("a", "b"), "links")
     groups = connected_components(links)
 
+    # Buckets that hold more than one group: compare across groups, and return only real links.
     labelled = shared.join(groups, shared["row"] == groups["node"], "left").select(
         "bucket", "row", F.coalesce("component", "row").alias("label"))
     split = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     unsettled = staged(labelled.join(split, "bucket").join(sets.select("row", "sketch"), "row")
                        .select("bucket", "row", "label", "sketch"), "unsettled")
     a, b = unsettled.alias("a"), unsettled.alias("b")
-    near = sketch_similarity(F.col("a.sketch"), F.col("b.sketch")) >= threshold - MARGIN
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.label") < F.col("b.label")) & near)
-    across = across.select(F.greatest("a.row", "b.row").alias("a"), F.least("a.row", "b.row").alias("b"))
-    more = verifier.confirmed(across.distinct().join(to_centre, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    likely = staged(a.join(b, F.expr("a.bucket = b.bucket and a.label <> b.label") & maybe("a.sketch", "b.sketch"),
+                           "left_semi"), "likely")
+    full = likely.join(_sets_of(likely.select("row"), sets, source, shingle_words), "row")
+    a, b = full.alias("a"), full.alias("b")
+    across = staged(a.join(b, F.expr("a.bucket = b.bucket and a.label < b.label") & maybe("a.sketch", "b.sketch")
+                           & _as_similar(F.col("a.shingles"), F.col("b.shingles"), threshold))
+                    .select(F.col("a.row").alias("a"), F.col("b.row").alias("b")), "links")
+    if not across.isEmpty():
+        groups = connected_components(links.unionByName(across))
 
     grouped = members.join(groups, members["class"] == groups["node"], "left").select(
         "row", "doc_id", "text_key", "n_shingles", F.coalesce("component", "class").alias("group"))
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row"))
-    firsts = grouped.groupBy("group").agg(F.min(order).alias("first"))
-    return grouped.join(firsts, "group").select(
-        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
-        (F.col("row") == F.col("first.row")).alias("kept"), "text_key")
+    return with_smallest_id(grouped, "doc_id").select("doc_id", "n_shingles", "component_id", "kept", "text_key")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
