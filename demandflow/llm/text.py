@@ -62,6 +62,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions start, start + 1, ... of each range, in a row."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
+
+
 def runs(offsets: np.ndarray, size: int = _RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about ``size`` bytes each, so that work arrays stay small."""
     first = 0

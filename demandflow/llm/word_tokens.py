@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from demandflow.llm.text import runs
+from demandflow.llm.text import runs, spread
 
 #: Words of these characters only are split and merged here.
 _PLAIN = "^[!-~¡-ɏ]*$"
@@ -143,7 +143,7 @@ class WordTokenizer:
         starts, counts = starts[index[~breaks]], counts[index[~breaks]]
         owner = np.flatnonzero(plain)[np.cumsum(breaks)[~breaks]]
         lengths = np.bincount(owner, counts, len(words)).astype(np.int64)
-        flat = ids[_spread(starts, counts)]
+        flat = ids[spread(starts, counts)]
         others = np.flatnonzero(~plain)
         encoded = self.library.encode_batch([words[int(i)].as_py() for i in others], add_special_tokens=False)
         rest = [np.array(e.ids, np.uint32) for e in encoded]
@@ -162,7 +162,7 @@ class WordTokenizer:
         for first, last in runs(at, 1 << 20):
             own = words[at[first]:at[last]]
             ends = np.concatenate([[0], np.cumsum(lengths[own])])
-            yield first, last, ids[_spread(begins[own], lengths[own])], np.diff(ends[at[first:last + 1] - at[first]])
+            yield first, last, ids[spread(begins[own], lengths[own])], np.diff(ends[at[first:last + 1] - at[first]])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text."""
@@ -177,12 +177,6 @@ class WordTokenizer:
         return coded.indices.to_numpy(), at - at[0], self._words(coded.dictionary)
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positions start, start + 1, ... of each range, in a row."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
-
-
 @lru_cache(maxsize=2)
 def tokenizer(content: str) -> WordTokenizer:
     return WordTokenizer(content)
