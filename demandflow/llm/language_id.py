@@ -10,14 +10,15 @@ density gives by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandflow.llm.staging import small_batches
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, runs, text_bytes
 
@@ -109,25 +110,30 @@ def learn_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) ->
     ``fit_documents`` bounds how many are read, chosen by a hash of their
     ``doc_id``; fewer rows are all used. Rows without a label teach nothing.
     """
+    small_batches(labelled.sparkSession)
     labelled = labelled.where(F.col("lang").isNotNull())
     rows = labelled.count()
     if rows > fit_documents:
         parts = 1_000_000
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(parts * fit_documents / rows))
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
-            langs = batch.column(1).to_numpy(zero_copy_only=False)
-            found = []
+            langs = batch.column(1).dictionary_encode()
+            codes, found, numbers = langs.indices.to_numpy().astype(np.int64), [], []
             for first, last in runs(offsets):
                 start = offsets[first]
                 sequences, at = _sequences(data[start:offsets[last]], offsets[first:last + 1] - start)
-                owner = np.repeat(langs[first:last], np.diff(at))
-                found.append(pd.DataFrame({"lang": owner, "sequence": sequences.astype(np.int64)}).value_counts())
+                keys, n = np.unique((np.repeat(codes[first:last], np.diff(at)) << 32) | sequences, return_counts=True)
+                found.append(keys)
+                numbers.append(n)
             if found:
-                total = pd.concat(found).groupby(level=[0, 1]).sum().reset_index(name="n")
-                yield pa.RecordBatch.from_pandas(total, preserve_index=False)
+                keys, at = np.unique(np.concatenate(found), return_inverse=True)
+                total = np.bincount(at, np.concatenate(numbers)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [langs.dictionary.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(total)],
+                    names=["lang", "sequence", "n"])
 
     counts = labelled.select("text", "lang").mapInArrow(count, "lang string, sequence long, n long")
     counts = counts.groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toPandas()
@@ -149,7 +155,7 @@ def predicted_language(filters: LanguageFilters, text: Column) -> Column:
     """
     if not filters.languages:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    shared = text_session().sparkContext.broadcast(filters)
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(filters)
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -164,10 +170,6 @@ def predicted_language(filters: LanguageFilters, text: Column) -> Column:
     return F.when(has_letter, predict(text)).otherwise(undecided)
 
 
-def text_session() -> SparkSession:
-    return SparkSession.getActiveSession()
-
-
 def in_known_language(docs: DataFrame) -> DataFrame:
     """Documents written in some language; a missing ``lang`` is filled with the predicted one.
 

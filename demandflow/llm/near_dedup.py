@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.llm.components import connected_components, with_smallest_id
-from demandflow.llm.staging import keep_decided, small_or_shuffled, staged
+from demandflow.llm.staging import keep_decided, small_batches, small_or_shuffled, staged
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, shingle_sets
 
@@ -122,6 +122,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text without words, or null, is linked with nothing. Null ids come last
     when a group's smallest id is chosen; repeated rows form a group.
     """
+    small_batches(docs.sparkSession)
     source = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
                          ).withColumn("text_key", F.xxhash64("text"))
     signed = staged(source.select("doc_id", "text_key", _signatures(shingle_words)("text").alias("s"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandflow.llm.staging import small_or_shuffled, staged
+from demandflow.llm.staging import small_batches, small_or_shuffled, staged
 from demandflow.llm.tables import documents
 from demandflow.llm.word_tokens import tokenizer, vocabulary
 
@@ -44,6 +44,7 @@ def token_pieces(docs: DataFrame, content: str, context: int = CONTEXT) -> DataF
     document ends with the token 0; a null or empty text is that token alone.
     ``content`` is a vocabulary file's content.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

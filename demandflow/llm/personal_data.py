@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandflow.llm.staging import small_batches
 from demandflow.llm.tables import documents
 
 #: In the order in which spans that start at the same place are listed.
@@ -140,12 +141,14 @@ def mask_personal_data(texts: pa.Array) -> pa.Array:
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """All documents, with personal data masked in ``text`` and ``n_chars`` counted anew."""
+    small_batches(docs.sparkSession)
     return docs.withColumn("text", mask_personal_data("text")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
+    small_batches(spark)
     found = documents(spark, data_dir).select("doc_id", find_personal_data("text").alias("found"))
 
     def joined(spans):

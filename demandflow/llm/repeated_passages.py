@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandflow.llm.exact_dedup import exact_duplicates
-from demandflow.llm.staging import keep_decided, small_or_shuffled, staged
+from demandflow.llm.staging import keep_decided, small_batches, small_or_shuffled, staged
 from demandflow.llm.suffix_arrays import common_prefixes, suffix_order, words
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, powers, runs, text_bytes
@@ -233,6 +233,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     stretch may begin or end within a character). Null counts as empty.
     Repeated rows are copies of each other and lose everything from 200 bytes on.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     digest = F.sha2("text", 256)
     copies = staged(exact_duplicates(docs, digest=lambda text: F.sha2(text, 256)), "copies")

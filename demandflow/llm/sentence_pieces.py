@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from demandflow.llm.staging import small_batches
 from demandflow.llm.tables import documents
 from demandflow.llm.text import spread, text_bytes
 
@@ -182,6 +183,7 @@ def decoded(ids: Column, content: bytes) -> Column:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text (null counts as empty)."""
+    small_batches(spark)
     content = piece_model()
     text = F.coalesce(F.col("text"), F.lit(""))
     pieces = documents(spark, data_dir).select("doc_id", text.alias("text"), encoded(text, content).alias("ids"))

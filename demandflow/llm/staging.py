@@ -18,9 +18,17 @@ from demandflow.config import shared_dir
 #: Rows of a few numbers each that a join may send to every executor (some 10 MB).
 BROADCAST_ROWS = 200_000
 
+#: Text sent to a Python worker at a time. Work arrays take some ten times as much.
+BATCH_BYTES = 8 << 20
+
 _written: list[str] = []
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of bounded size, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back."""
     spark = df.sparkSession

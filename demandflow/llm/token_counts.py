@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandflow.llm.staging import small_batches
 from demandflow.llm.tables import documents
 from demandflow.llm.word_tokens import tokenizer, vocabulary
 
@@ -17,7 +18,9 @@ _BLOCK = 4096
 
 def token_count(text: Column, content: str) -> Column:
     """Number of tokens of each text under a vocabulary (a tokenizer file's content); 0 for null."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(content)
+    spark = SparkSession.getActiveSession()
+    small_batches(spark)
+    shared = spark.sparkContext.broadcast(content)
 
     @F.arrow_udf(T.LongType())
     def count(texts: pa.Array) -> pa.Array:
