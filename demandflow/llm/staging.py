@@ -19,7 +19,7 @@ from demandflow.config import shared_dir
 BROADCAST_ROWS = 200_000
 
 #: Text sent to a Python worker at a time. Work arrays take some ten times as much.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _written: list[str] = []
 

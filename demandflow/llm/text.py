@@ -19,7 +19,7 @@ SPACES = r"[\x20\x09-\x0D]"
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
-_RUN_BYTES = 1 << 20
+_RUN_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(20, int(size).bit_length()))
+    return _powers(max(18, int(size).bit_length()))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

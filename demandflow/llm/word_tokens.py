@@ -159,7 +159,7 @@ class WordTokenizer:
         Null counts as an empty text, which has no ids.
         """
         words, at, (ids, begins, lengths) = self._distinct(texts)
-        for first, last in runs(at, 1 << 20):
+        for first, last in runs(at, 1 << 17):
             own = words[at[first]:at[last]]
             ends = np.concatenate([[0], np.cumsum(lengths[own])])
             yield first, last, ids[spread(begins[own], lengths[own])], np.diff(ends[at[first:last + 1] - at[first]])
