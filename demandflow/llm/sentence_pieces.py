@@ -29,7 +29,9 @@ from demandflow.llm.text import spread, text_bytes
 
 _MARK = "▁"
 #: Pairs of neighbours whose merging is remembered in a task.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
+#: Larger batches repeat more words, and each distinct word of a batch is encoded once.
+_BATCH_BYTES = 16 << 20
 _UNIGRAM, _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 1, 4, 5, 6
 
 
@@ -183,7 +185,7 @@ def decoded(ids: Column, content: bytes) -> Column:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text (null counts as empty)."""
-    small_batches(spark)
+    small_batches(spark, _BATCH_BYTES)
     content = piece_model()
     text = F.coalesce(F.col("text"), F.lit(""))
     pieces = documents(spark, data_dir).select("doc_id", text.alias("text"), encoded(text, content).alias("ids"))

@@ -19,14 +19,14 @@ from demandflow.config import shared_dir
 BROADCAST_ROWS = 200_000
 
 #: Text sent to a Python worker at a time. Work arrays take some ten times as much.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _written: list[str] = []
 
 
-def small_batches(spark: SparkSession) -> None:
+def small_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
     """Have the session send texts to Python in batches of bounded size, however long they are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -51,14 +51,14 @@ class _PairRanks:
         depth = np.arange(len(slots)) - np.searchsorted(slots[order], slots[order])
         self.layers = []
         for layer in range(int(depth.max(initial=0)) + 1):
-            keys, ranks = np.full(1 << 20, _NONE), np.full(1 << 20, _NONE)
+            keys, ranks = np.full(1 << 18, _NONE), np.full(1 << 18, _NONE)
             at = order[depth == layer]
             keys[slots[at]], ranks[slots[at]] = pairs[at], at
             self.layers.append((keys, ranks))
 
     @staticmethod
     def _slots(pairs: np.ndarray) -> np.ndarray:
-        return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(12)
+        return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(14)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = (left << np.uint32(16)) | right
