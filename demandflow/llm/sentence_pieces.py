@@ -56,11 +56,12 @@ class PieceEncoder:
                  if p.type in (_NORMAL, _USER_DEFINED, _UNUSED)]
         self.ids = {t: i for i, t, _ in known}
         self.scores = {t: score for _, t, score in known}
+        self.lines = not any("\n" in t for t in self.ids)  # then line ends, too, separate words
         self.unigram = model.trainer_spec.model_type == _UNIGRAM
         self.unknown = min(self.scores.values()) - 10
         self.longest: dict[str, int] = {}
         for t in self.ids:
-            self.longest[t[-2:]] = max(self.longest.get(t[-2:], 0), len(t))
+            self.longest[t[-3:]] = max(self.longest.get(t[-3:], 2), len(t))
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
         parts = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else t.encode() if t in self.ids else b""
@@ -86,19 +87,23 @@ class PieceEncoder:
             self.neighbours[before, piece] = allowed
         return allowed
 
-    def _extend(self, word: str, end: int, last: list[str], total: list[float]) -> tuple[str, float]:
-        """The last piece of the best path over the first ``end`` characters, and the path's score."""
-        best, best_score = word[end - 1], total[end - 1] + self.unknown
-        reach = max(self.longest.get(word[max(0, end - 2):end], 1), self.longest.get(word[end - 1], 1))
-        for start in range(max(0, end - reach), end):
-            piece = word[start:end]
-            if self.unigram:
-                score = self.scores.get(piece)
-                if score is not None and total[start] + score > best_score:
-                    best, best_score = piece, total[start] + score
-            elif piece in self.scores and self._may_follow(last[start], piece):
-                return piece, 0.0
-        return best, best_score
+    def _extend(self, word: str, end: int, last: list[str], total: list[float]) -> None:
+        """Find the last piece of the best path over each longer prefix of a word, and that path's score."""
+        known, neighbours, longest, unigram = self.scores, self.neighbours, self.longest, self.unigram
+        for end in range(end, len(word) + 1):
+            best, best_score = word[end - 1], total[-1] + self.unknown
+            for start in range(max(0, end - longest.get(word[max(0, end - 3):end], 2)), end):
+                piece = word[start:end]
+                if piece not in known:
+                    continue
+                if unigram:
+                    if total[start] + known[piece] > best_score:
+                        best, best_score = piece, total[start] + known[piece]
+                elif neighbours.get((last[start], piece)) or self._may_follow(last[start], piece):
+                    best = piece
+                    break
+            last.append(best)
+            total.append(best_score)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct words as one array, with each word's start and length."""
@@ -113,10 +118,7 @@ class PieceEncoder:
             else:
                 common = min(len(before), len(word))
             del last[common + 1:], total[common + 1:]
-            for end in range(common + 1, len(word) + 1):
-                piece, score = self._extend(word, end, last, total)
-                last.append(piece)
-                total.append(score)
+            self._extend(word, common + 1, last, total)
             before, own, end = word, [], len(word)
             while end:
                 own.append(last[end])
@@ -137,6 +139,8 @@ class PieceEncoder:
         data, offsets = text_bytes(texts)
         space = np.concatenate([[False], data == 0x20])
         start = space[1:] & ~space[:-1]
+        if self.lines:
+            start |= (data == 0x0A) | np.concatenate([[False], data[:-1] == 0x0A])
         start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(start)
         ends = np.append(starts, len(data)).astype(np.int32)
