@@ -17,14 +17,15 @@ OUTPUT_DIR_CONF = "spark.demandflow.outputDir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set in the session."""
+    """The cluster's shared checkpoint folder, as set in the session; else a folder in the warehouse.
+
+    The session then also checkpoints there, since the warehouse, too, is shared by all executors.
+    """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or spark.demandflow.outputDir) to a folder "
-            "that every executor can reach"
-        )
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 

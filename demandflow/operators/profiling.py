@@ -183,10 +183,11 @@ def histograms(df: DataFrame, cols: list[str], bins: int = 20) -> DataFrame:
     long = unpivot_values(df, list(edges))
     lo = _by_column({c: e[0] for c, e in edges.items()})
     width = _by_column({c: e[1] for c, e in edges.items()})
-    binned = long.select(
-        "column_name",
-        F.least(F.floor((F.col("value") - lo) / width), F.lit(bins - 1)).cast("int").alias("bin"),
-    )
+    # Division can round a value on an edge into the bin below it, so the edges decide.
+    near = F.floor((F.col("value") - lo) / width)
+    at = near + F.when(F.col("value") >= lo + (near + 1) * width, 1).when(
+        F.col("value") < lo + near * width, -1).otherwise(0)
+    binned = long.select("column_name", F.least(at, F.lit(bins - 1)).cast("int").alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = spark.createDataFrame(
         [(c, b, lo_ + b * w, lo_ + (b + 1) * w) for c, (lo_, w) in edges.items() for b in range(bins)],
@@ -206,7 +207,7 @@ def _density_grid(spark: SparkSession, ranges: dict[str, dict], points: int) ->
     rows = []
     for c, r in ranges.items():
         n, s, lo, hi = r["n"], r["s"], r["lo"], r["hi"]
-        if not n or s is None or not (s > 0):
+        if not n or s is None or lo == hi:  # rounding can leave a constant column a tiny deviation
             continue
         h = s * n ** (-0.2)
         params[c] = {"n": n, "h": h, "lo": lo, "hi": hi}
@@ -293,6 +294,7 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     NULL when either column is constant; the diagonal is exactly 1 otherwise.
     """
     aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd{i}") for i, c in enumerate(cols)]
+    aggs += [(F.min(c) < F.max(c)).alias(f"varies{i}") for i, c in enumerate(cols)]
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
             aggs.append(F.covar_samp(F.col(cols[i]).cast("double"),
@@ -302,7 +304,7 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             sd_a, sd_b = F.col(f"sd{i}"), F.col(f"sd{j}")
-            defined = (sd_a > 0) & (sd_b > 0)
+            defined = F.col(f"varies{i}") & F.col(f"varies{j}") & (sd_a > 0) & (sd_b > 0)
             if i == j:
                 value = F.when(defined, F.lit(1.0))
             else:

@@ -1,9 +1,9 @@
 """Demand model jobs: training, holdout forecasts, accuracy, variants, reload and tuning.
 
 The model is trained on store forecasting features before a date cutoff and
-evaluated on the days from the cutoff on.  A fitted model is kept for the
-rest of the session, keyed by input folder and configuration, and saved under
-``models/<name>`` in the output folder.
+evaluated on the days from the cutoff on.  Training saves the model under
+``models/<name>`` in the output folder, replacing any earlier one; the other
+jobs load it from there.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from demandflow.plans import inputs
 from demandflow.sources.files import path_exists
 
 DEFAULT_CUTOFF = "2015-06-01"
-_FITTED: dict[tuple[str, str, ModelConfig], PipelineModel] = {}
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -37,22 +36,17 @@ def split_features(spark: SparkSession, data_dir: str, config: ModelConfig = LAG
 def trained_model(spark: SparkSession, data_dir: str, config: ModelConfig = LAGGED,
                   cutoff: str = DEFAULT_CUTOFF) -> PipelineModel:
     """The model of ``config`` fitted on the rows before ``cutoff``, saved under its name."""
-    key = (data_dir, cutoff, config)
-    if key not in _FITTED:
-        train, _ = split_features(spark, data_dir, config, cutoff)
-        model = forecasting.fit(train, config)
-        forecasting.save(model, model_path(spark, data_dir, config.name))
-        _FITTED[key] = model
-    return _FITTED[key]
+    train, _ = split_features(spark, data_dir, config, cutoff)
+    model = forecasting.fit(train, config)
+    forecasting.save(model, model_path(spark, data_dir, config.name))
+    return model
 
 
 def saved_model(spark: SparkSession, data_dir: str, config: ModelConfig = LAGGED) -> PipelineModel:
     """Load the saved model of ``config``, training and saving it first if there is none."""
     path = model_path(spark, data_dir, config.name)
-    if (data_dir, DEFAULT_CUTOFF, config) not in _FITTED and not path_exists(spark, path):
+    if not path_exists(spark, path):
         trained_model(spark, data_dir, config)
-    elif (data_dir, DEFAULT_CUTOFF, config) in _FITTED and not path_exists(spark, path):
-        forecasting.save(_FITTED[(data_dir, DEFAULT_CUTOFF, config)], path)
     return forecasting.load(path)
 
 
@@ -85,7 +79,7 @@ def model_variant_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout store day with its actual sales, lag_1 and the model's forecast."""
-    model = trained_model(spark, data_dir, LAGGED)
+    model = saved_model(spark, data_dir, LAGGED)
     _, holdout = split_features(spark, data_dir, LAGGED)
     return forecasting.predict(model, holdout, LAGGED).select("Store", "Date", "Sales", "lag_1",
                                                               "forecast")
@@ -101,9 +95,7 @@ def store_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout forecasts of the model in memory next to those of its saved copy."""
     model = trained_model(spark, data_dir, LAGGED)
-    path = model_path(spark, data_dir, LAGGED.name)
-    forecasting.save(model, path)
-    reloaded = forecasting.load(path)
+    reloaded = forecasting.load(model_path(spark, data_dir, LAGGED.name))
     _, holdout = split_features(spark, data_dir, LAGGED)
     before = forecasting.predict(model, holdout, LAGGED, output="forecast_before")
     after = forecasting.predict(reloaded, before, LAGGED, output="forecast_after")
@@ -120,7 +112,7 @@ def model_tuning(spark: SparkSession, data_dir: str, grid: list[tuple[int, int]]
     Each (max_depth, num_trees) is fitted on ``train_ratio`` of the training
     rows and scored by the RMSE of LogSales on the rest; the lowest wins,
     ties to the first listed.  The winner is refitted on all training rows
-    and saved.
+    and saved as ``demand_model_tuned``; the model that scoring uses stays.
     """
     grid = grid or DEFAULT_GRID
     train, _ = split_features(spark, data_dir, LAGGED)
@@ -140,8 +132,7 @@ def model_tuning(spark: SparkSession, data_dir: str, grid: list[tuple[int, int]]
     best = min(range(len(results)), key=lambda i: (results[i][2], i))
     depth, trees, _ = results[best]
     chosen = LAGGED.with_trees(depth, trees)
-    refit = trained_model(spark, data_dir, chosen)
-    forecasting.save(refit, model_path(spark, data_dir, "demand_model_tuned"))
+    forecasting.save(forecasting.fit(train, chosen), model_path(spark, data_dir, "demand_model_tuned"))
     return spark.createDataFrame(
         [(d, t, r, i == best) for i, (d, t, r) in enumerate(results)],
         "max_depth int, num_trees int, validation_rmse double, chosen boolean")

@@ -178,8 +178,10 @@ def store_sales_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Numeric attributes and calendar parts, then one-hot blocks of StoreType,
     Assortment, StateHoliday and PromoInterval.  Rows with a NULL numeric
-    feature are quarantined.
+    feature, and rows whose Date does not parse, are quarantined.
     """
+    write_parquet(inputs.store_days(spark, data_dir).where(parse_us_date(F.col("Date")).isNull()),
+                  output_path(spark, data_dir, "quarantine", "store_sales_encoding_bad_date"))
     days = inputs.clean_store_days(spark, data_dir)
     joined = features.fill_store_defaults(
         features.with_store_attributes(days, inputs.store_master(spark, data_dir)))
