@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding by a Viterbi search that shares common prefixes.
 
-No piece reaches across the start of a word, so each distinct word of a batch,
-marked by the space before it, is encoded once. The words are walked in sorted
+Texts are cut into words, marked by the space before them, wherever no piece of
+the model holds the two characters side by side. No piece can reach across such
+a cut, so each distinct word of a batch is encoded once. The words are walked in sorted
 order, which is a depth-first walk of their trie: the search state after each
 character stays valid for every word that begins the same way.
 
@@ -41,6 +42,21 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def shared_prefixes(words: pa.Array) -> np.ndarray:
+    """Number of leading characters that each word shares with the one before it."""
+    data, offsets = text_bytes(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    shared = np.zeros(len(words), np.int64)
+    at, same = 0, np.arange(1, len(words))
+    while len(same):
+        same = same[np.minimum(sizes[same], sizes[same - 1]) > at]
+        same = same[data[starts[same] + at] == data[starts[same - 1] + at]]
+        at += 1
+        shared[same] = at
+    characters = np.cumsum(np.append((data & 0xC0) != 0x80, True))
+    return characters[starts + shared] - characters[starts]
+
+
 class PieceEncoder:
     """For models with a space before each text, unchanged characters and bytes for unknown ones."""
 
@@ -50,13 +66,10 @@ class PieceEncoder:
         if rule.name != "identity" or not rule.add_dummy_prefix or rule.remove_extra_whitespaces:
             raise ValueError("the model must keep texts as they are")
         texts = [p.piece.replace(_MARK, " ") for p in model.pieces]
-        if any(" " in t.lstrip(" ") for t in texts):
-            raise ValueError("the model has pieces that reach across words")
         known = [(i, t, p.score) for i, (t, p) in enumerate(zip(texts, model.pieces))
                  if p.type in (_NORMAL, _USER_DEFINED, _UNUSED)]
         self.ids = {t: i for i, t, _ in known}
         self.scores = {t: score for _, t, score in known}
-        self.lines = not any("\n" in t for t in self.ids)  # then line ends, too, separate words
         self.unigram = model.trainer_spec.model_type == _UNIGRAM
         self.unknown = min(self.scores.values()) - 10
         self.longest: dict[str, int] = {}
@@ -68,6 +81,13 @@ class PieceEncoder:
                  for t, p in zip(texts, model.pieces)]
         self.sizes = np.array([len(p) for p in parts])
         self.begins, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(parts), np.uint8)
+        inner = np.ones(len(self.data), bool)
+        inner[self.begins[self.sizes > 0]] = False
+        after = np.flatnonzero(inner)
+        #: Whether two bytes may lie side by side within a piece or a character.
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[self.data[after - 1], self.data[after]] = True
+        self.joined[:, 0x80:0xC0] = True
 
     def _merged(self, text: str) -> list[str]:
         parts = list(text)
@@ -105,49 +125,42 @@ class PieceEncoder:
             last.append(best)
             total.append(best_score)
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of distinct words as one array, with each word's start and length."""
-        begins, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of sorted distinct words as one array, and the number of ids of each word."""
+        counts = np.zeros(len(words), np.int64)
         flat: list[int] = []
-        last, total, before = [""], [0.0], ""
-        for index in sorted(range(len(words)), key=words.__getitem__):
-            word, common = words[index], 0
-            for common, (a, b) in enumerate(zip(before, word)):
-                if a != b:
-                    break
-            else:
-                common = min(len(before), len(word))
+        last, total = [""], [0.0]
+        for index, (word, common) in enumerate(zip(words.to_pylist(), shared_prefixes(words).tolist())):
             del last[common + 1:], total[common + 1:]
             self._extend(word, common + 1, last, total)
-            before, own, end = word, [], len(word)
+            own, end, before = [], len(word), len(flat)
             while end:
                 own.append(last[end])
                 end -= len(last[end])
-            begins[index] = len(flat)
             for piece in reversed(own):
                 if piece in self.ids:
                     flat.append(self.ids[piece])
                 else:
                     flat += [self.bytes[b] for b in piece.encode()]
-            counts[index] = len(flat) - begins[index]
-        return np.array(flat, np.int32), begins, counts
+            counts[index] = len(flat) - before
+        return np.array(flat, np.int32), counts
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece ids; empty for null and empty texts."""
         texts = pc.replace_substring(pc.fill_null(texts, ""), _MARK, " ")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         data, offsets = text_bytes(texts)
-        space = np.concatenate([[False], data == 0x20])
-        start = space[1:] & ~space[:-1]
-        if self.lines:
-            start |= (data == 0x0A) | np.concatenate([[False], data[:-1] == 0x0A])
+        start = np.zeros(len(data), bool)
+        start[1:] = ~self.joined[data[:-1], data[1:]]
         start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(start)
         ends = np.append(starts, len(data)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
         words = words.dictionary_encode()
-        ids, begins, counts = self._words(words.dictionary.to_pylist())
-        index = words.indices.to_numpy()
+        order = pc.array_sort_indices(words.dictionary).to_numpy()
+        ids, counts = self._words(words.dictionary.take(order))
+        begins = np.cumsum(counts) - counts
+        index = np.argsort(order)[words.indices.to_numpy()]
         upto = np.concatenate([[0], np.cumsum(counts[index])])[np.searchsorted(starts, offsets)]
         return pa.ListArray.from_arrays(upto.astype(np.int32), ids[spread(begins[index], counts[index])])
 
