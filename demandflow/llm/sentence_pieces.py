@@ -191,7 +191,8 @@ def encoder(content: bytes) -> PieceEncoder:
 def encoded(text: Column, content: bytes) -> Column:
     """Piece ids of each text under a model (a model file's content)."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(content)
-    return F.arrow_udf(lambda texts: encoder(shared.value).encode(texts), T.ArrayType(T.IntegerType()))(text)
+    encode = F.arrow_udf(lambda texts: encoder(shared.value).encode(texts), T.ArrayType(T.IntegerType()))
+    return encode.asNondeterministic()(text)  # else Spark encodes again where the ids are decoded
 
 
 def decoded(ids: Column, content: bytes) -> Column:
