@@ -47,8 +47,15 @@ def resolve_versions(df: DataFrame, key: list[str], values: list[str]) -> tuple[
     NULL counts as a value: a key sent once with NULL and once with 5 is a
     conflict; copies that agree, NULLs included, count once.
     """
+    return _split(_per_key(df, key, values), key, values)
+
+
+def _per_key(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     versions = F.struct(*values)
-    per_key = df.groupBy(*key).agg(F.min(versions).alias("_lo"), F.max(versions).alias("_hi"))
+    return df.groupBy(*key).agg(F.min(versions).alias("_lo"), F.max(versions).alias("_hi"))
+
+
+def _split(per_key: DataFrame, key: list[str], values: list[str]) -> tuple[DataFrame, DataFrame]:
     agree = F.col("_lo").eqNullSafe(F.col("_hi"))
     clean = per_key.filter(agree).select(*key, *[F.col(f"_lo.{v}").alias(v) for v in values])
     conflicts = per_key.filter(~agree).select(*key)
@@ -56,18 +63,13 @@ def resolve_versions(df: DataFrame, key: list[str], values: list[str]) -> tuple[
 
 
 @contextmanager
-def resolved(clean: DataFrame, conflicts: DataFrame):
-    """Keep the per-key resolution persisted while both its outputs are written.
-
-    ``clean`` and ``conflicts`` come from the same aggregation; persisting
-    it lets the clean table and the quarantine share one shuffle.
-    """
-    clean_p, conflicts_p = clean.persist(), conflicts.persist()
+def resolved(df: DataFrame, key: list[str], values: list[str]):
+    """``resolve_versions`` for jobs that write both results: the rows are read and shuffled once."""
+    per_key = _per_key(df, key, values).persist()
     try:
-        yield clean_p, conflicts_p
+        yield _split(per_key, key, values)
     finally:
-        clean_p.unpersist()
-        conflicts_p.unpersist()
+        per_key.unpersist()
 
 
 def conflicting_versions(df: DataFrame, conflicts: DataFrame, key: list[str]) -> DataFrame:

@@ -33,10 +33,8 @@ def product_days_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined.  Ids are compared exactly as stored.
     """
     raw = inputs.product_days(spark, data_dir)
-    clean, conflicts = cleaning.resolve_versions(raw, cleaning.PRODUCT_DAY_KEY,
-                                                 cleaning.PRODUCT_DAY_VALUES)
     table = output_path(spark, data_dir, "tables", "product_days_clean")
-    with cleaning.resolved(clean, conflicts) as (clean, conflicts):
+    with cleaning.resolved(raw, cleaning.PRODUCT_DAY_KEY, cleaning.PRODUCT_DAY_VALUES) as (clean, conflicts):
         write_parquet(cleaning.conflicting_versions(raw, conflicts, cleaning.PRODUCT_DAY_KEY),
                       output_path(spark, data_dir, "quarantine", "product_days_conflict"))
         write_parquet(clean.select("date", "product_id", "location_id",
@@ -50,10 +48,8 @@ def write_product_features(spark: SparkSession, data_dir: str) -> str:
     Conflicting keys are quarantined first.  Returns the folder.
     """
     raw = inputs.product_days(spark, data_dir)
-    clean, conflicts = cleaning.resolve_versions(raw, cleaning.PRODUCT_DAY_KEY,
-                                                 cleaning.PRODUCT_DAY_VALUES)
     folder = feature_folder(spark, data_dir)
-    with cleaning.resolved(clean, conflicts) as (clean, conflicts):
+    with cleaning.resolved(raw, cleaning.PRODUCT_DAY_KEY, cleaning.PRODUCT_DAY_VALUES) as (clean, conflicts):
         write_parquet(cleaning.conflicting_versions(raw, conflicts, cleaning.PRODUCT_DAY_KEY),
                       output_path(spark, data_dir, "quarantine", "product_days_conflict"))
         write_csv(features.product_features(clean), folder)

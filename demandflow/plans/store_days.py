@@ -37,11 +37,9 @@ def store_days_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = inputs.store_days(spark, data_dir)
     typed, bad = cleaning.typed_store_days(raw)
-    clean, conflicts = cleaning.resolve_versions(typed, cleaning.STORE_DAY_KEY,
-                                                 cleaning.STORE_DAY_VALUES)
     write_parquet(bad, output_path(spark, data_dir, "quarantine", "store_days_bad_date"))
     table = output_path(spark, data_dir, "tables", "store_days_clean")
-    with cleaning.resolved(clean, conflicts) as (clean, conflicts):
+    with cleaning.resolved(typed, cleaning.STORE_DAY_KEY, cleaning.STORE_DAY_VALUES) as (clean, conflicts):
         write_parquet(cleaning.conflicting_versions(typed, conflicts, cleaning.STORE_DAY_KEY),
                       output_path(spark, data_dir, "quarantine", "store_days_conflict"))
         write_parquet(clean.select(*STORE_DAY_COLUMNS), table)
