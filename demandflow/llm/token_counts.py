@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandflow.llm.staging import small_batches
+from demandflow.llm.staging import small_batches, staged
 from demandflow.llm.tables import documents
 from demandflow.llm.word_tokens import tokenizer, vocabulary
 
@@ -38,7 +38,7 @@ def length_table(lengths: DataFrame) -> DataFrame:
     is cut to the limit; ``share_whole`` of all documents fit uncut, so the
     first row that reaches q holds the q-quantile. Empty for no documents.
     """
-    histogram = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    histogram = staged(lengths.groupBy("length").agg(F.count("*").alias("documents")), "lengths")
     histogram = histogram.withColumn("block", F.floor(F.col("length") / _BLOCK))
     tokens = F.col("documents") * F.col("length")
     blocks = histogram.groupBy("block").agg(F.sum("documents").alias("n"), F.sum(tokens).alias("t"))
