@@ -23,10 +23,14 @@ from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, runs, text_bytes
 
 UNKNOWN = "und"
-#: About so many labelled documents are enough to learn from; a larger corpus is sampled by id.
-FIT_DOCUMENTS = 20_000
+#: About so many labelled documents are enough to learn from; of a larger corpus, the languages with
+#: most documents are sampled, but never to fewer than LEAST_DOCUMENTS each.
+FIT_DOCUMENTS, LEAST_DOCUMENTS = 20_000, 100
 #: Sequences of a language: at least this often per million, and a fifth as often as in any other.
 PER_MILLION, SHARE_OF_TOP = 2, 0.2
+#: A text with a lower score is in no learned language. Chance hits of the filter leave a text of some
+#: length within a few hundredths of 0; texts in a learned language score 0.4 and more.
+MIN_SCORE = 0.1
 SLOTS, HASHES = 1 << 20, 3
 
 _LETTERS = np.full(256, 0x20, np.uint8)
@@ -104,46 +108,64 @@ class LanguageFilters:
         return np.clip((out - by_chance) / (1 - by_chance), 0, 1)
 
 
+def _most_of_each(sizes: list[int], documents: int) -> int:
+    """How many documents to take of each language at most, so that all together are about ``documents``."""
+    for i, size in enumerate(sorted(sizes)):
+        share = documents // (len(sizes) - i)
+        if size > share:
+            return max(share, LEAST_DOCUMENTS)
+        documents -= size
+    return max(sizes)
+
+
 def learn_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageFilters:
     """Learn from the ``text`` and ``lang`` of labelled documents.
 
-    ``fit_documents`` bounds how many are read, chosen by a hash of their
-    ``doc_id``; fewer rows are all used. Rows without a label teach nothing.
+    ``fit_documents`` bounds about how many are read. Beyond it the larger
+    languages are sampled by a hash of ``doc_id`` and ``text``; a language with
+    few documents is read whole, so that every label is learned at any size.
+    Rows without a label, or labelled ``und``, teach nothing.
     """
-    small_batches(labelled.sparkSession)
-    labelled = labelled.where(F.col("lang").isNotNull())
-    rows = labelled.count()
-    if rows > fit_documents:
-        parts = 1_000_000
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(parts * fit_documents / rows))
+    spark = labelled.sparkSession
+    small_batches(spark)
+    labelled = labelled.where(F.col("lang") != UNKNOWN)
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageFilters.of({}, None)
+    names, most, parts = sorted(sizes), _most_of_each(list(sizes.values()), fit_documents), 1_000_000_000
+    taken = spark.createDataFrame([(lang, i, min(parts, -(-parts * most // sizes[lang]))) for i, lang in enumerate(names)],
+                                  "lang string, language int, taken long")
+    sample = labelled.select("doc_id", "text", "lang").join(F.broadcast(taken), "lang").where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) < F.col("taken"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
-            langs = batch.column(1).dictionary_encode()
-            codes, found, numbers = langs.indices.to_numpy().astype(np.int64), [], []
+            languages, found, numbers = batch.column(1).to_numpy().astype(np.int64), [], []
             for first, last in runs(offsets):
                 start = offsets[first]
                 sequences, at = _sequences(data[start:offsets[last]], offsets[first:last + 1] - start)
-                keys, n = np.unique((np.repeat(codes[first:last], np.diff(at)) << 32) | sequences, return_counts=True)
+                keys, n = np.unique((np.repeat(languages[first:last], np.diff(at)) << 32) | sequences, return_counts=True)
                 found.append(keys)
                 numbers.append(n)
             if found:
                 keys, at = np.unique(np.concatenate(found), return_inverse=True)
                 total = np.bincount(at, np.concatenate(numbers)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(total)],
-                    names=["lang", "sequence", "n"])
+                    [pa.array((keys >> 32).astype(np.int32)), pa.array(keys & 0xFFFFFFFF), pa.array(total)],
+                    names=["language", "sequence", "n"])
 
-    counts = labelled.select("text", "lang").mapInArrow(count, "lang string, sequence long, n long")
-    counts = counts.groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toPandas()
+    counts = sample.select("text", "language").mapInArrow(count, "language int, sequence long, n long")
+    counts = counts.groupBy("language", "sequence").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
         return LanguageFilters.of({}, None)
-    totals = counts.groupby("lang")["n"].transform("sum")
-    rate = counts["n"] / totals
-    typical = (rate * 1e6 >= PER_MILLION) & (rate >= SHARE_OF_TOP * rate.groupby(counts["sequence"]).transform("max"))
-    usual = counts.groupby("lang")["n"].sum().idxmax()
-    return LanguageFilters.of({lang: part["sequence"].to_numpy() for lang, part in counts[typical].groupby("lang")}, usual)
+    n, totals = counts["n"], counts.groupby("language")["n"].transform("sum")
+    # Less two standard deviations: a few words under a rare label must not take common sequences from other languages.
+    sure = (n - 2 * n ** 0.5).clip(lower=0) / totals
+    typical = (n / totals * 1e6 >= PER_MILLION) & (
+        n / totals >= SHARE_OF_TOP * sure.groupby(counts["sequence"]).transform("max"))
+    found = {names[i]: part["sequence"].to_numpy() for i, part in counts[typical].groupby("language")}
+    return LanguageFilters.of(found, max(sorted(found), key=sizes.get))
 
 
 def predicted_language(filters: LanguageFilters, text: Column) -> Column:
@@ -151,7 +173,7 @@ def predicted_language(filters: LanguageFilters, text: Column) -> Column:
 
     ``und`` and 0 for a text that is null or has no letter. Of equal languages
     the alphabetically first wins; a text too short to hold a sequence, or with
-    none known, goes to the language most seen in training, with a score of 0.
+    none known, goes to the language with most labelled documents, with a score of 0.
     """
     if not filters.languages:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
@@ -173,15 +195,15 @@ def predicted_language(filters: LanguageFilters, text: Column) -> Column:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """Documents written in some language; a missing ``lang`` is filled with the predicted one.
 
-    Texts without a letter and texts that share nothing with any learned
-    language are rejected. Without a single labelled row nothing can be judged
+    Texts without a letter are rejected, and texts that score less than
+    ``MIN_SCORE`` unless they are too short to judge. Without a single labelled row nothing can be judged
     but letters, and every text with a letter stays.
     """
     filters = learn_languages(docs)
     rated = docs.withColumn("_found", predicted_language(filters, F.col("text")))
     if filters.languages:
         rated = rated.where((F.col("_found.lang") != UNKNOWN) & (
-            (F.col("_found.score") > 0) | (F.length("text") < 2 * _WIDTH)))
+            (F.col("_found.score") >= MIN_SCORE) | (F.length("text") < 2 * _WIDTH)))
         rated = rated.withColumn("lang", F.coalesce("lang", "_found.lang"))
     else:
         rated = rated.where(F.col("text").rlike(r"\p{L}"))

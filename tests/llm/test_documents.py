@@ -210,3 +210,16 @@ def test_texts_without_language(spark, docs):
     odd = spark.createDataFrame([(1, None, None), (2, "12 !", "en"), (3, "hello there", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in language_id.in_known_language(odd).collect()} <= {3}
     assert language_id.in_known_language(odd.limit(0)).count() == 0
+
+
+def test_rare_languages_are_learned_at_any_size(spark):
+    # Made-up documents: one common language, one with three documents, and texts in a script that no label covers.
+    common = spark.range(30_000).selectExpr("id AS doc_id", "concat('the weather of day ', id, ' was fine') AS text", "'en' AS lang")
+    greek = [(-i, "ο καιρός ήταν καλός σήμερα " * i, "el") for i in (1, 2, 3)]
+    rng = random.Random(2)
+    other = [(-100 - i, "".join(rng.choice("กขคงจฉชซญดตถทธนบปผพฟมยรลวสหอ ") for _ in range(3000)), None) for i in range(40)]
+    docs = common.unionByName(spark.createDataFrame(greek + other, "doc_id long, text string, lang string"))
+    filters = language_id.learn_languages(docs, fit_documents=300)
+    assert filters.languages == ["el", "en"] and filters.usual == "en"
+    left = {r.doc_id: r.lang for r in language_id.in_known_language(docs).where("doc_id < 0").collect()}
+    assert left == {-1: "el", -2: "el", -3: "el"}
