@@ -37,6 +37,8 @@ _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[0x61:0x7B] = _LETTERS[0x41:0x5B] = np.arange(0x61, 0x7B)
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
 _WIDTH = 4
+#: The eight bits of each byte value, lowest first.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,43 +71,44 @@ def _slots(sequences: np.ndarray):
 
 @dataclass
 class LanguageFilters:
-    """The learned languages in alphabetical order, their common filter and the most frequent one."""
+    """The learned languages in alphabetical order, their common filter and the most frequent one.
+
+    A slot of the filter has a byte for every eight languages, so their number
+    is not limited; ``by_chance`` is each language's rate of chance hits.
+    """
 
     languages: list[str]
     masks: np.ndarray
+    by_chance: np.ndarray
     usual: str | None
 
     @classmethod
     def of(cls, sequences: dict[str, np.ndarray], usual: str | None) -> LanguageFilters:
         languages = sorted(sequences)
-        if len(languages) > 64:
-            raise ValueError("a filter slot holds at most 64 languages")
-        kind = np.min_scalar_type((1 << len(languages)) - 1)
-        masks = np.zeros(SLOTS, kind)
+        masks = np.zeros((SLOTS, -(-len(languages) // 8)), np.uint8)
         for i, language in enumerate(languages):
             for slots in _slots(sequences[language]):
-                masks[slots] |= kind.type(1 << i)
-        return cls(languages, masks, usual)
+                masks[slots, i // 8] |= np.uint8(1 << i % 8)
+        filled = [np.bincount(column, minlength=256) @ _BITS / SLOTS for column in masks.T]
+        return cls(languages, masks, np.concatenate([*filled, []])[:len(languages)] ** HASHES, usual)
 
     def shares(self, column: pa.Array) -> np.ndarray:
         """For each text and language, the share of sequences that the language contains."""
         data, offsets = text_bytes(column)
-        kind = self.masks.dtype.type
-        by_chance = np.array([((self.masks >> kind(i)) & kind(1)).mean() ** HASHES
-                              for i in range(len(self.languages))])
-        out = np.zeros((len(column), len(self.languages)))
+        out = np.zeros((len(column), 8 * self.masks.shape[1]))
         for first, last in runs(offsets):
             start = offsets[first]
             sequences, at = _sequences(data[start:offsets[last]], offsets[first:last + 1] - start)
-            found = np.full(len(sequences), np.iinfo(self.masks.dtype).max, self.masks.dtype)
+            found = np.full((len(sequences), self.masks.shape[1]), 255, np.uint8)
             for slots in _slots(sequences):
-                found &= self.masks[slots]
-            number = np.maximum(np.diff(at), 1)
-            for i in range(len(self.languages)):
-                hits = np.zeros(len(sequences) + 1, np.int64)
-                np.cumsum((found >> kind(i)) & kind(1), out=hits[1:])
-                out[first:last, i] = (hits[at[1:]] - hits[at[:-1]]) / number
-        return np.clip((out - by_chance) / (1 - by_chance), 0, 1)
+                found &= self.masks.take(slots, axis=0)
+            number = np.diff(at)
+            text = np.repeat(np.arange(last - first) * 256, number)
+            for i, byte in enumerate(found.T):
+                # How often each text has each byte value gives the hits of eight languages at once.
+                values = np.bincount(text + byte, minlength=256 * (last - first)).reshape(-1, 256)
+                out[first:last, 8 * i:8 * i + 8] = values @ _BITS / np.maximum(number, 1)[:, None]
+        return np.clip((out[:, :len(self.languages)] - self.by_chance) / (1 - self.by_chance), 0, 1)
 
 
 def _most_of_each(sizes: list[int], documents: int) -> int:

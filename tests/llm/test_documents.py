@@ -223,3 +223,15 @@ def test_rare_languages_are_learned_at_any_size(spark):
     assert filters.languages == ["el", "en"] and filters.usual == "en"
     left = {r.doc_id: r.lang for r in language_id.in_known_language(docs).where("doc_id < 0").collect()}
     assert left == {-1: "el", -2: "el", -3: "el"}
+
+
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = {f"l{i:02}": ["".join(rng.choice(letters) for _ in range(7)) for _ in range(30)] for i in range(70)}
+    rows = [(" ".join(rng.choices(vocabulary, k=40)), lang) for lang, vocabulary in own.items() for _ in range(4)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    filters = language_id.learn_languages(docs)
+    found = docs.select("lang", language_id.predicted_language(filters, docs.text).alias("found")).collect()
+    assert filters.languages == sorted(own) and all(r.lang == r.found.lang and r.found.score > 0.9 for r in found)
