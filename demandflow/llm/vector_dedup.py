@@ -3,7 +3,8 @@
 A vector's neighbours may lie in other cells than its own. It visits exactly
 those cells that can hold one: a cell's border is the plane halfway between two
 centres, and a vector further from it than the search angle has no neighbour
-behind it. So no link is lost however the cells fall.
+behind it. So no link is lost however the cells fall. Vectors of different
+lengths have no cosine, so each length has cells of its own.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from demandflow.llm.components import connected_components, with_smallest_id
 from demandflow.llm.staging import staged
 from demandflow.llm.tables import embeddings
 
-#: Vectors that the cells are fitted on; all vectors are assigned and compared.
+#: Vectors of each length that the cells are fitted on; all vectors are assigned and compared.
 FIT_VECTORS = 50_000
 #: Vectors per cell aimed at, the most cells, and vectors per block of a cell.
 CELL, MOST_CELLS, BLOCK = 4096, 4096, 2048
@@ -32,33 +34,49 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """Unit centres of the cells, fitted on a sample of bounded size."""
-    parts = 1_000_000
+def _centres(vectors: DataFrame, length: int, count: int) -> np.ndarray:
+    """Unit centres of the cells of one vector length, fitted on a sample of bounded size.
+
+    Too few vectors for two cells share one, whose centre does not matter.
+    """
+    cells, parts = min(MOST_CELLS, count // CELL), 1_000_000
+    if cells < 2:
+        return np.zeros((1, length))
+    vectors = vectors.where(F.size("vector") == length)
     if count > FIT_VECTORS:
         vectors = vectors.where(F.pmod(F.xxhash64("row"), F.lit(parts)) < parts * FIT_VECTORS // count)
-    cells = min(MOST_CELLS, max(2, count // CELL))
     means = KMeans(k=cells, distanceMeasure="cosine", maxIter=8, seed=1, featuresCol="v").fit(
         vectors.select(array_to_vector(F.col("vector").cast("array<double>")).alias("v")))
     centres = np.array(means.clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
-def _visits(vectors: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
-    """Each vector in its own cell (``home``) and in every other cell that may hold a neighbour."""
-    reach = np.sqrt(1 - threshold ** 2) * np.linalg.norm(centres[:, None] - centres[None], axis=2) + 1e-9
+def _visits(vectors: DataFrame, centres: dict[int, np.ndarray], threshold: float) -> DataFrame:
+    """Each vector in its own cell (``home``) and in every other cell that may hold a neighbour.
+
+    ``centres`` has the cells of each vector length; they are numbered on from one length to the next.
+    """
+    cells, first = {}, 0
+    for length, own in centres.items():
+        reach = np.sqrt(1 - threshold ** 2) * np.linalg.norm(own[:, None] - own[None], axis=2) + 1e-9
+        cells[length] = first, own, reach
+        first += len(own)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                near = _unit(part.column("vector")) @ centres.T
-                home = near.argmax(axis=1)
-                row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach[home])
-                visits = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*visits.columns, pa.array(cell.astype(np.int32)), pa.array(cell == home[row])],
-                    names=[*part.schema.names, "cell", "home"])
+            lengths = pc.list_value_length(batch.column("vector"))
+            for length in pc.unique(lengths).to_pylist():
+                first, own, reach = cells[length]
+                equal = batch.filter(pc.equal(lengths, length))
+                for at in range(0, len(equal), BLOCK):
+                    part = equal.slice(at, BLOCK)
+                    near = _unit(part.column("vector")) @ own.T
+                    home = near.argmax(axis=1)
+                    row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach[home])
+                    visits = part.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays(
+                        [*visits.columns, pa.array((first + cell).astype(np.int32)), pa.array(cell == home[row])],
+                        names=[*part.schema.names, "cell", "home"])
 
     return vectors.mapInArrow(visit, "row long, copies long, vector array<float>, cell int, home boolean")
 
@@ -93,8 +111,8 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 
     Returns one row per vector: its id, ``n_links`` (other vectors linked with
     it directly), ``component_id`` (smallest id of its group) and ``kept`` (one
-    vector of each group). Vectors that are null, zero, hold a null or
-    non-finite number or have another length than most link with nothing.
+    vector of each group). Vectors that are null, zero or hold a null or
+    non-finite number link with nothing; others link with those of their length.
     Equal vectors are compared once; repeated rows are vectors of their own.
     """
     usable = F.exists("vector", lambda x: x != 0) & F.forall(
@@ -102,22 +120,27 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     numbered = staged(vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<float>").alias("vector"))
                       .withColumn("row", F.monotonically_increasing_id())
                       .withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
-    usual = numbered.where("usable").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    found = numbered.where(F.col("usable") & (F.size("vector") == (usual["n"] if usual else 0)))
+    found = numbered.where("usable")
     distinct = staged(found.groupBy("vector").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
                       .select("row", "copies", "vector"), "distinct")
     members = found.join(distinct.select(F.col("row").alias("class"), "copies", "vector"), "vector").select(
         "row", "class", "copies")
     grouped = numbered.select("id", "row").join(members, "row", "left")
-    if usual:
-        visits = staged(_visits(distinct, _centres(distinct, distinct.count()), threshold), "visits")
-        blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        placed = visits.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")))
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-        columns = ["cell", "row", "copies", "vector"]
-        pairs = placed.where("home").select(*columns, F.lit(True).alias("left"), F.col("block").alias("i"), every.alias("j")
-                                            ).unionByName(placed.select(
-                                                *columns, F.lit(False).alias("left"), F.col("block").alias("j"), every.alias("i")))
+    sizes = distinct.groupBy(F.size("vector").alias("length")).count().collect()
+    if sizes:
+        centres = {r["length"]: _centres(distinct, r["length"], r["count"]) for r in sizes}
+        visits = staged(_visits(distinct, centres, threshold), "visits")
+        # A cell's own vectors are few beside its visitors; blocks of their own keep the copies sent to each pair few, too.
+        blocks = visits.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).alias("own"),
+                                            F.ceil(F.count("*") / BLOCK).alias("all")).where("own > 0")
+        placed = visits.join(F.broadcast(blocks), "cell")
+
+        def side(rows: DataFrame, left: bool, own: str, other: str) -> DataFrame:
+            block, every = F.pmod(F.xxhash64("row"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+            return rows.select("cell", "row", "copies", "vector", F.lit(left).alias("left"),
+                               block.alias("i" if left else "j"), every.alias("j" if left else "i"))
+
+        pairs = side(placed.where("home"), True, "own", "all").unionByName(side(placed, False, "all", "own"))
         links = staged(pairs.groupBy("cell", "i", "j").applyInArrow(_compare(threshold), "row long, low long, n_links long"),
                        "links")
         numbers = links.groupBy("row").agg(F.sum("n_links").alias("n")).select(F.col("row").alias("class"), "n")

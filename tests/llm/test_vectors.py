@@ -28,3 +28,22 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert found == expected | {300 + i: (0, 300 + i, True) for i in range(len(odd))}
     assert linked.sum() > 300
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr("demandflow.llm.vector_dedup.CELL", 20)
+    rng = np.random.default_rng(6)
+    vectors = []
+    for length, centres in ((8, 12), (5, 9), (3, 1)):
+        for centre in rng.normal(size=(centres, length)):
+            vectors += [centre + rng.normal(scale=0.2, size=length) for _ in range(6)]
+            vectors.append(vectors[-1])
+    vectors = [v.astype(np.float32).astype(float) for v in vectors]
+    links = [{j for j, b in enumerate(vectors) if i != j and len(a) == len(b)
+              and a @ b >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)} for i, a in enumerate(vectors)]
+    group = list(range(len(vectors)))
+    for _ in vectors:
+        group = [min([group[i], *(group[j] for j in links[i])]) for i in range(len(vectors))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table.repartition(3)).collect()}
+    assert found == {i: (len(links[i]), group[i], group[i] == i) for i in range(len(vectors))}
