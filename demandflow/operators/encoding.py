@@ -53,14 +53,14 @@ def fit_one_hot_features(df: DataFrame, numeric: list[str], categories: list[str
 
     Each block has length k with a 1 at the value's index; the unknown
     bucket k is the dropped last slot, so an unseen or NULL category is all
-    zeros.
+    zeros.  A category without any known value has a block of length 0.
     """
-    indexer = category_indexer(categories)
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categories],
-                            outputCols=[f"{c}_vec" for c in categories], dropLast=True)
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categories],
-                                outputCol=output, handleInvalid="error")
-    return Pipeline(stages=[indexer, encoder, assembler]).fit(df)
+    indexer = category_indexer(categories).fit(df)
+    known = [c for c, labels in zip(categories, indexer.labelsArray) if labels]
+    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in known], outputCols=[f"{c}_vec" for c in known], dropLast=True)
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in known], outputCol=output, handleInvalid="error")
+    encoders = [encoder.fit(indexer.transform(df))] if known else []
+    return PipelineModel([indexer, *encoders, assembler])
 
 
 def fit_indexed_features(df: DataFrame, numeric: list[str], categories: list[str],

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from demandflow.config import output_path
 from demandflow.operators.positions import POSITION_COLUMNS, current_positions, position_issue
 from demandflow.sources.files import write_parquet
+from demandflow.sources.schemas import STOCK_POSITIONS
 from demandflow.sources.tables import read_table
-from demandflow.streaming.merge import merge_into, time_bucket
+from demandflow.streaming.merge import merge_into, read_merged, time_bucket
 
 
 def stock_position_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def stock_position_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = output_path(spark, data_dir, "tables", "stock_positions_current")
     incoming = read_table(spark, data_dir, "stock_positions")
     merge_into(spark, incoming, table, ["Store"], current_positions, partition=time_bucket("as_of"))
-    return spark.read.parquet(table).select(*POSITION_COLUMNS)
+    return read_merged(spark, table, STOCK_POSITIONS).select(*POSITION_COLUMNS)
 
 
 def stock_position_validation(spark: SparkSession, data_dir: str) -> DataFrame:

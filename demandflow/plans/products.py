@@ -89,8 +89,15 @@ def product_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts and missing values per column of the raw product sales."""
-    return profiling.data_check(inputs.product_days(spark, data_dir))
+    """Row and column counts and missing values per column of the raw product sales.
+
+    The schema that the input is read with goes to the report ``product_data_schema``.
+    """
+    days = inputs.product_days(spark, data_dir)
+    fields = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(days.schema.fields)]
+    write_parquet(spark.createDataFrame(fields, "position int, column_name string, type string, nullable boolean").coalesce(1),
+                  output_path(spark, data_dir, "reports", "product_data_schema"))
+    return profiling.data_check(days)
 
 
 def product_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

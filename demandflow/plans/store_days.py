@@ -11,13 +11,28 @@ from demandflow.operators import cleaning, features, profiling
 from demandflow.operators.encoding import as_array, any_null, category_index, fit_indexed_features, \
     fit_one_hot_features
 from demandflow.plans import inputs
-from demandflow.sources.files import write_parquet
+from demandflow.sources.files import read_csv_checked, write_parquet
+from demandflow.sources.schemas import STORE_DAYS, STORE_MASTER
 
 STORE_DAY_COLUMNS = ["Store", "Date", "DayOfWeek", "Sales", "Customers", "Open", "Promo",
                      "StateHoliday", "SchoolHoliday"]
 DEFAULT_CUTOFF = "2015-06-01"
 
 
+def imported_store_sales(spark: SparkSession, sales_folder: str, stores_folder: str, quarantine: str) -> DataFrame:
+    """Read the CSV exports of daily sales and of store attributes, and attach the attributes to each sales row.
+
+    Nothing is inferred, cleaned or filled: dates stay the text that was sent,
+    repeated rows stay, and stores without attributes get NULLs. Lines that do
+    not fit the declared schema go to ``quarantine``, a folder for each export.
+    """
+    days, bad_days = read_csv_checked(spark, sales_folder, STORE_DAYS)
+    stores, bad_stores = read_csv_checked(spark, stores_folder, STORE_MASTER)
+    write_parquet(bad_days, f"{quarantine}/store_days")
+    write_parquet(bad_stores, f"{quarantine}/store_master")
+    return features.with_store_attributes(days, stores).select(*STORE_DAYS.names, *STORE_MASTER.names[1:])
+
+
 def store_days_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw store days with Date parsed from M/d/yyyy; unparseable rows quarantined.
 

@@ -1,13 +1,16 @@
 """Writers and readers for the files the jobs hand to each other.
 
-CSV is written with a header and with white space kept as it is, so ids such
-as ``'P0001234 '`` survive a round trip; an empty field reads back as NULL.
+CSV is written with a header, and every text survives a round trip: white space
+and line breaks within it are kept, a field with nothing in it is NULL, and a
+pair of quotes is an empty text. As a text may span lines, each file is read by
+one task; write many files rather than a large one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -15,6 +18,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
+#: Stands for empty text while a file is read, as the reader would take that for NULL.
+_EMPTY = "\ue000empty text\ue000"
+_BAD_LINE = "_bad_line"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -44,9 +50,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def read_csv_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read every part file of a CSV folder with a declared schema."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("mode", "FAILFAST").csv(path))
+    """Read every part file of a CSV folder with a declared schema; a line that does not fit it fails the job."""
+    return _texts_restored(_reader(spark).schema(schema).option("mode", "FAILFAST").csv(path), schema)
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows that fit the declared schema, the other lines) of a CSV folder.
+
+    A line does not fit if it has too few or too many fields, or one that is not of its column's
+    type. The second table has such lines in ``line``, next to what could be read of them.
+    """
+    lines = _reader(spark).schema(StructType([*schema.fields]).add(_BAD_LINE, "string")).option(
+        "columnNameOfCorruptRecord", _BAD_LINE).option("columnPruning", "false").csv(path)
+    bad = F.col(_BAD_LINE).isNotNull()
+    return (_texts_restored(lines.where(~bad).drop(_BAD_LINE), schema),
+            _texts_restored(lines.where(bad).withColumnRenamed(_BAD_LINE, "line"), schema))
+
+
+def _reader(spark: SparkSession):
+    return spark.read.options(**_CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY)
+
+
+def _texts_restored(df: DataFrame, schema: StructType) -> DataFrame:
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -1,7 +1,8 @@
 """Declared schemas of the input tables and of the files the jobs write.
 
 Nothing is inferred: every read names its schema, so a dirty file can never
-change a column's type.
+change a column's type.  Times have no time zone, so they read the same in every
+session.
 """
 
 from pyspark.sql.types import (
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 
@@ -55,7 +56,7 @@ PRODUCT_DAYS = _schema(
 
 FORECAST_REQUESTS = _schema(
     ("request_id", LongType()),
-    ("received_at", TimestampType()),
+    ("received_at", TimestampNTZType()),
     ("body", StringType()),
 )
 
@@ -63,7 +64,7 @@ STOCK_POSITIONS = _schema(
     ("position_id", LongType()),
     ("Store", LongType()),
     ("as_of", DateType()),
-    ("updated_at", TimestampType()),
+    ("updated_at", TimestampNTZType()),
     ("current_inventory", DoubleType()),
     ("lead_time_days", IntegerType()),
     ("daily_demand_rate", DoubleType()),
