@@ -2,7 +2,7 @@
 
 Texts are cut into words, marked by the space before them, wherever no piece of
 the model holds the two characters side by side. No piece can reach across such
-a cut, so each distinct word of a batch is encoded once. The words are walked in sorted
+a cut, so each distinct word is encoded once while a task remembers it. New words are walked in sorted
 order, which is a depth-first walk of their trie: the search state after each
 character stays valid for every word that begins the same way.
 
@@ -14,6 +14,7 @@ characters afresh gives these two pieces again.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +32,8 @@ from demandflow.llm.text import spread, text_bytes
 _MARK = "▁"
 #: Pairs of neighbours whose merging is remembered in a task.
 _REMEMBERED = 300_000
-#: Larger batches repeat more words, and each distinct word of a batch is encoded once.
-_BATCH_BYTES = 16 << 20
+#: Encoded words that a task keeps from batch to batch (some 20 MB).
+_KNOWN_WORDS = 100_000
 _UNIGRAM, _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 1, 4, 5, 6
 
 
@@ -76,6 +77,7 @@ class PieceEncoder:
         for t in self.ids:
             self.longest[t[-3:]] = max(self.longest.get(t[-3:], 2), len(t))
         self.neighbours: dict[tuple[str, str], bool] = {}
+        self.encoded: dict[str, bytes] = {}
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
         parts = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else t.encode() if t in self.ids else b""
                  for t, p in zip(texts, model.pieces)]
@@ -127,13 +129,24 @@ class PieceEncoder:
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of sorted distinct words as one array, and the number of ids of each word."""
-        counts = np.zeros(len(words), np.int64)
-        flat: list[int] = []
+        if len(self.encoded) > _KNOWN_WORDS:
+            self.encoded.clear()
+        texts = words.to_pylist()
+        ids = [self.encoded.get(word) for word in texts]
+        new = np.flatnonzero([i is None for i in ids])
+        for index, found in zip(new.tolist(), self._new_words(words.take(pa.array(new)))):
+            ids[index] = found
+            if len(found) < 64:
+                self.encoded[texts[index]] = found
+        return np.frombuffer(b"".join(ids), np.int32), np.array([len(i) // 4 for i in ids], np.int64)
+
+    def _new_words(self, words: pa.Array) -> Iterator[bytes]:
+        """Ids of each of some sorted distinct words, as 32-bit numbers."""
         last, total = [""], [0.0]
-        for index, (word, common) in enumerate(zip(words.to_pylist(), shared_prefixes(words).tolist())):
+        for word, common in zip(words.to_pylist(), shared_prefixes(words).tolist()):
             del last[common + 1:], total[common + 1:]
             self._extend(word, common + 1, last, total)
-            own, end, before = [], len(word), len(flat)
+            own, end, flat = [], len(word), []
             while end:
                 own.append(last[end])
                 end -= len(last[end])
@@ -142,8 +155,7 @@ class PieceEncoder:
                     flat.append(self.ids[piece])
                 else:
                     flat += [self.bytes[b] for b in piece.encode()]
-            counts[index] = len(flat) - before
-        return np.array(flat, np.int32), counts
+            yield np.array(flat, np.int32).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of piece ids; empty for null and empty texts."""
@@ -203,7 +215,7 @@ def decoded(ids: Column, content: bytes) -> Column:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text (null counts as empty)."""
-    small_batches(spark, _BATCH_BYTES)
+    small_batches(spark)
     content = piece_model()
     text = F.coalesce(F.col("text"), F.lit(""))
     pieces = documents(spark, data_dir).select("doc_id", text.alias("text"), encoded(text, content).alias("ids"))
