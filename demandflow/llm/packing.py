@@ -14,6 +14,7 @@ longest first, each piece in the sequence with the least sufficient room.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -33,19 +34,22 @@ END = 0
 #: Pieces of one length that are numbered together in one task.
 _NUMBERED_TOGETHER = 100_000
 
-_PIECES = "piece int, start long, length long, ids binary"
+_PIECES = "piece int, start long, length long"
 
 
-def token_pieces(docs: DataFrame, content: str, context: int = CONTEXT) -> DataFrame:
+def token_pieces(docs: DataFrame, content: str, context: int = CONTEXT, checksum: bool = False) -> DataFrame:
     """Token ids of each document, cut into pieces of at most ``context`` tokens.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it),
     ``length`` and ``ids`` (unsigned little-endian 32-bit numbers). Each
     document ends with the token 0; a null or empty text is that token alone.
-    ``content`` is a vocabulary file's content.
+    ``content`` is a vocabulary file's content. With ``checksum``, ``ids_crc32``
+    (the CRC-32 of these numbers) takes the place of ``ids``.
     """
     small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(content)
+    output = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(_PIECES)]).add(
+        *(("ids_crc32", "long") if checksum else ("ids", "binary")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(shared.value)
@@ -59,15 +63,19 @@ def token_pieces(docs: DataFrame, content: str, context: int = CONTEXT) -> DataF
                 number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(sizes[owner] - number * context, context)
                 ends = np.concatenate([[0], np.cumsum(length)]) * 4
+                if checksum:
+                    content = memoryview(tokens).cast("B")
+                    ids = pa.array([zlib.crc32(content[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+                else:
+                    ids = pa.Array.from_buffers(pa.binary(), len(length), [
+                        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(first + owner)), pa.array(number.astype(np.int32)),
-                    pa.array(number * context), pa.array(length),
-                    pa.Array.from_buffers(pa.binary(), len(length), [
-                        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)]),
-                ], names=["doc_id", "piece", "start", "length", "ids"])
+                    pa.array(number * context), pa.array(length), ids,
+                ], names=["doc_id", "piece", "start", "length", output.names[-1]])
+            pa.default_memory_pool().release_unused()
 
-    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(_PIECES)])
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(cut, output)
 
 
 def reduce_by_dominance(left: dict[int, int], context: int) -> list[tuple[int, list[int]]]:
@@ -201,8 +209,7 @@ def packed_documents(docs: DataFrame, content: str | None = None) -> DataFrame:
 
     ``ids_crc32`` is a checksum of each piece's ids.
     """
-    pieces = token_pieces(docs, content or vocabulary()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packed(pieces)
+    return packed(token_pieces(docs, content or vocabulary(), checksum=True))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
