@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -70,32 +70,43 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Quartiles are exact: Spark's ``percentile`` keeps a count per distinct
-    value, merged across tasks, so its memory follows the number of distinct
-    values, not rows.  For columns with very many distinct values use
-    ``approx_quantiles``.
+    All are exact, and no task holds a whole column, even if all its values
+    differ: values are counted, and the distinct ones spread over tasks by
+    range. The sizes of the ranges tell which few hold the quartiles, and only
+    those are ranked.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs += [
-            F.count(x).alias(f"count__{i}"), F.avg(x).alias(f"mean__{i}"),
-            F.stddev_samp(x).alias(f"std__{i}"), F.min(x).alias(f"min__{i}"),
-            q.alias(f"q__{i}"), F.max(x).alias(f"max__{i}"),
-        ]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"count__{i}").alias("count"),
-            F.col(f"mean__{i}").alias("mean"), F.col(f"std__{i}").alias("std"),
-            F.col(f"min__{i}").alias("min"), F.col(f"q__{i}")[0].alias("q25"),
-            F.col(f"q__{i}")[1].alias("q50"), F.col(f"q__{i}")[2].alias("q75"),
-            F.col(f"max__{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return row.select(F.inline(F.array(*structs)))
+    spark = df.sparkSession
+    counted = unpivot_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = counted.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = values.groupBy("column_name", "part").agg(
+        F.sum("n").alias("size"), F.sum(F.col("n") * F.col("value")).alias("total"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    parts = parts.withColumn("end", F.sum("size").over(Window.partitionBy("column_name").orderBy("part"))).checkpoint()
+    whole = parts.groupBy("column_name").agg(
+        F.sum("size").alias("count"), (F.sum("total") / F.sum("size")).alias("mean"),
+        F.min("min").alias("min"), F.max("max").alias("max"))
+    spread = values.join(F.broadcast(whole), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("squares"))
+
+    wanted = whole.select("column_name", F.explode(F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q"),
+                          (F.col("q") * (F.col("count") - 1)).alias("at"))
+    wanted = wanted.select("column_name", "q", "at", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("rank"))
+    held = parts.join(F.broadcast(wanted), "column_name").where(
+        (F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("size")))
+    ranges = held.select("column_name", "part", (F.col("end") - F.col("size")).alias("before")).distinct()
+    ranked = values.join(F.broadcast(ranges), ["column_name", "part"]).withColumn(
+        "end", F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value")))
+    near = F.when(F.col("rank") == F.col("at"), 1.0).otherwise(1.0 - F.abs(F.col("at") - F.col("rank")))
+    quartiles = ranked.join(F.broadcast(wanted), "column_name").where(
+        (F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("n"))).groupBy("column_name").agg(
+        *[F.sum(F.when(F.col("q") == q, near * F.col("value"))).alias(f"q{int(100 * q)}") for q in (0.25, 0.5, 0.75)])
+
+    named = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return named.join(whole, "column_name", "left").join(spread, "column_name", "left").join(
+        quartiles, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0).cast("long")).alias("count"), "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("std"),
+        "min", "q25", "q50", "q75", "max").checkpoint()
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],
@@ -252,40 +263,46 @@ def approx_density_curves(df: DataFrame, cols: list[str], points: int = 200, bin
                           max_relative_error: float = 0.01) -> DataFrame:
     """Kernel density within ``max_relative_error`` of the column's peak density.
 
-    Values are spread onto a fine regular mesh of spacing d by linear binning
-    (each value's weight is split between its two neighbouring nodes), and the
-    kernel is summed over the nodes.  Linear interpolation of the kernel errs
-    by at most d^2 max|K''| / 8 = d^2 / (8 sqrt(2 pi) h^3).  The density
-    integrates to 1 and more than 99% of its mass lies within [min - 4h,
-    max + 4h], so its peak is at least 0.99 / (max - min + 8h); d is chosen
-    to keep the error under the allowed share of that bound.  The mesh has
-    (max - min) / d nodes whatever the number of rows.
+    Values are spread onto a fine regular mesh of spacing d: each splits its
+    weight between the two nodes beside it, so a cell's count and mean position
+    are all that is needed of its values.  The density integrates to 1 and more
+    than 99% of its mass lies within [min - 4h, max + 4h], so its peak is at
+    least 0.99 / (max - min + 8h).  Half the error allowed below that peak goes
+    to the mesh: interpolating the kernel errs by at most
+    d^2 / (8 sqrt(2 pi) h^3).  A quarter goes to leaving out nodes so far from
+    a point that their kernels are smaller than that.  The mesh has
+    (max - min) / d nodes whatever the number of rows, and each node adds to
+    the points near it only.
     """
     spark = df.sparkSession
-    grid, params = _density_grid(spark, _column_ranges(df, cols), points)
+    _, params = _density_grid(spark, _column_ranges(df, cols), points)
     if not params:
         return spark.createDataFrame([], "column_name string, point int, x double, density double, scaled double")
     for p in params.values():
         h, span = p["h"], p["hi"] - p["lo"]
-        peak_floor = 0.99 / (span + 8 * h)
-        allowed = max_relative_error * peak_floor / 2.0
-        p["d"] = math.sqrt(allowed * 8 * SQRT_2PI * h ** 3)
-    lo = _by_column({c: p["lo"] for c, p in params.items()})
-    d = _by_column({c: p["d"] for c, p in params.items()})
-    pos = (F.col("value") - lo) / d
-    node = F.floor(pos)
-    frac = pos - node
-    split = unpivot_values(df, list(params)).select(
-        "column_name",
-        F.inline(F.array(
-            F.struct(node.cast("long").alias("node"), (1.0 - frac).alias("w")),
-            F.struct((node + 1).cast("long").alias("node"), frac.alias("w")),
-        )),
-    )
-    mesh = split.groupBy("column_name", "node").agg(F.sum("w").alias("weight"))
-    weights = mesh.filter(F.col("weight") > 0).select(
-        "column_name", (lo + F.col("node") * d).alias("value"), "weight")
-    return _evaluate_density(weights, grid, params, bins)
+        allowed = max_relative_error * 0.99 / (span + 8 * h)
+        p["d"] = math.sqrt(allowed / 2 * 8 * SQRT_2PI * h ** 3)
+        p["reach"] = h * math.sqrt(2 * max(0.0, -math.log(allowed / 4 * h * SQRT_2PI)))
+        p["step"] = span / (points - 1)
+    lo, d, h, reach, step = (_by_column({c: p[k] for c, p in params.items()}) for k in ("lo", "d", "h", "reach", "step"))
+    at = (F.col("value") - lo) / d
+    cells = unpivot_values(df, list(params)).groupBy("column_name", F.floor(at).alias("node")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(at - F.floor(at)).alias("right"))
+    nodes = cells.select("column_name", F.inline(F.array(
+        F.struct("node", (F.col("rows") - F.col("right")).alias("weight")),
+        F.struct((F.col("node") + 1).alias("node"), F.col("right").alias("weight")))))
+    away = nodes.where("weight > 0").withColumn("away", F.col("node") * d)
+    first = F.greatest(F.lit(0), F.ceil((F.col("away") - reach) / step))
+    last = F.least(F.lit(points - 1), F.floor((F.col("away") + reach) / step))
+    z = (F.col("point") * step - F.col("away")) / h
+    sums = away.where(first <= last).withColumn("point", F.explode(F.sequence(first, last))).groupBy("column_name", "point").agg(
+        F.sum(F.col("weight") * F.exp(-0.5 * z * z)).alias("k"))
+    grid = spark.createDataFrame([(c, j, p["lo"] + j * p["step"], 1 / (p["n"] * p["h"] * SQRT_2PI),
+                                   p["n"] * (p["hi"] - p["lo"]) / bins) for c, p in params.items() for j in range(points)],
+                                 "column_name string, point int, x double, unit double, scale double")
+    density = F.coalesce("k", F.lit(0.0)) * F.col("unit")
+    return grid.join(sums, ["column_name", "point"], "left").select(
+        "column_name", "point", "x", density.alias("density"), (density * F.col("scale")).alias("scaled"))
 
 
 def correlations(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -190,3 +190,17 @@ def test_eda_report_sections_agree_with_the_export(spark, sf001):
     matrix = [r.value for r in report if r.section == "training_matrix"]
     assert matrix == [float(n)]
     assert len([r for r in report if r.section == "correlation"]) == 36
+
+
+def test_quartiles_of_distinct_doubles_are_exact(spark):
+    rows = spark.range(20_011).select(
+        (F.xxhash64("id") / 1e9).alias("apart"), F.when(F.col("id") % 3 > 0, 7.0).otherwise(F.rand(1)).alias("hot"),
+        F.when(F.col("id") == 5, 2).alias("single"), F.lit(None).cast("double").alias("missing")).checkpoint()
+    found = {r.column_name: r for r in profiling.numeric_summary(rows, rows.columns).collect()}
+    for c in rows.columns:
+        count, mean, std, low, quartiles, high = rows.agg(
+            F.count(c), F.avg(c), F.stddev_samp(c), F.min(c), F.percentile(c, [0.25, 0.5, 0.75]), F.max(c)).first()
+        r = found[c]
+        assert r["count"] == count and (r["min"], r["max"]) == (low, high)
+        assert [r.mean, r.std, r.q25, r.q50, r.q75] == [
+            v if v is None else pytest.approx(v, rel=1e-9) for v in (mean, std, *(quartiles or [None] * 3))]
