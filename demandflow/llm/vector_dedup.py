@@ -1,10 +1,11 @@
 """Near-duplicate vectors: spherical k-means cells, compared in blocks within each cell.
 
-A vector's neighbours may lie in other cells than its own. It visits exactly
-those cells that can hold one: a cell's border is the plane halfway between two
-centres, and a vector further from it than the search angle has no neighbour
-behind it. So no link is lost however the cells fall. Vectors of different
-lengths have no cosine, so each length has cells of its own.
+A vector's neighbours may lie in other cells than its own. A cell's border is
+the plane halfway between two centres, and a vector further from it than the
+search angle has no neighbour behind it. Of the cells that can hold neighbours,
+a vector visits the nearest few, so that work grows with the number of vectors;
+or, on request, all of them, so that no link is lost however the cells fall.
+Vectors of different lengths have no cosine, so each length has cells of its own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from demandflow.llm.tables import embeddings
 FIT_VECTORS = 50_000
 #: Vectors per cell aimed at, the most cells, and vectors per block of a cell.
 CELL, MOST_CELLS, BLOCK = 4096, 4096, 2048
+#: Cells that a vector of a large table visits, its own included.
+PROBES = 3
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -51,14 +54,16 @@ def _centres(vectors: DataFrame, length: int, count: int) -> np.ndarray:
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
-def _visits(vectors: DataFrame, centres: dict[int, np.ndarray], threshold: float) -> DataFrame:
-    """Each vector in its own cell (``home``) and in every other cell that may hold a neighbour.
+def _visits(vectors: DataFrame, centres: dict[int, np.ndarray], threshold: float, probes: int | None) -> DataFrame:
+    """Each vector in its own cell and in the nearest others that may hold a neighbour, ``probes`` in all or every one.
 
     ``centres`` has the cells of each vector length; they are numbered on from one length to the next.
+    ``visited`` lists a vector's cells, its own (``home``) first.
     """
     cells, first = {}, 0
     for length, own in centres.items():
-        reach = np.sqrt(1 - threshold ** 2) * np.linalg.norm(own[:, None] - own[None], axis=2) + 1e-9
+        apart = np.sqrt(np.maximum(2 - 2 * own @ own.T, 0))  # centres are unit vectors
+        reach = np.sqrt(1 - threshold ** 2) * apart + 1e-7
         cells[length] = first, own, reach
         first += len(own)
 
@@ -71,25 +76,43 @@ def _visits(vectors: DataFrame, centres: dict[int, np.ndarray], threshold: float
                 for at in range(0, len(equal), BLOCK):
                     part = equal.slice(at, BLOCK)
                     near = _unit(part.column("vector")) @ own.T
-                    home = near.argmax(axis=1)
-                    row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach[home])
-                    visits = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays(
-                        [*visits.columns, pa.array((first + cell).astype(np.int32)), pa.array(cell == home[row])],
-                        names=[*part.schema.names, "cell", "home"])
+                    order = np.argsort(-near, axis=1, kind="stable")[:, :probes]
+                    lag = near.max(axis=1, keepdims=True) - np.take_along_axis(near, order, axis=1)
+                    row, rank = np.nonzero(lag <= np.take_along_axis(reach[order[:, 0]], order, axis=1))
+                    cell = pa.array((first + order[row, rank]).astype(np.int32))
+                    ends = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
+                    visits = part.append_column("visited", pa.ListArray.from_arrays(pa.array(ends), cell)).take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([*visits.columns, cell, pa.array(rank == 0)],
+                                                     names=[*visits.schema.names, "cell", "home"])
 
-    return vectors.mapInArrow(visit, "row long, copies long, vector array<float>, cell int, home boolean")
+    return vectors.mapInArrow(visit, "row long, copies long, vector array<float>, visited array<int>, cell int, home boolean")
 
 
 def _compare(threshold: float):
     def compare(table: pa.Table) -> pa.Table:
-        """Links from the vectors of one block to those of another, and a chain that joins linked ones."""
+        """Links from the vectors of one block to those of another, and a chain that joins linked ones.
+
+        The left ones are at home in the cell. A link counts for them; it counts for the right one, too,
+        if the left one does not visit its home, where it would be found again.
+        """
         table = table.combine_chunks()
         unit = _unit(table.column("vector").chunk(0))
         rows, copies = table.column("row").to_numpy(), table.column("copies").to_numpy()
         left = table.column("left").to_numpy()
         a, b = rows[left], rows[~left]
         linked = (unit[left] @ unit[~left].T >= threshold) & (a[:, None] != b)
+        visited = table.column("visited").chunk(0)
+        homes = pc.list_element(visited, 0).to_numpy()[~left]
+        i, j = np.nonzero(linked)
+        missed = np.ones(len(i), bool)
+        cells = visited.filter(pa.array(left))
+        sizes = pc.list_value_length(cells).to_numpy()
+        for place in range(sizes.max(initial=0)):
+            longer = cells.filter(pa.array(sizes > place))
+            at = np.full(len(a), -1)
+            at[sizes > place] = pc.list_element(longer, place).to_numpy()
+            missed &= at[i] != homes[j]
+        back = np.bincount(j[missed], copies[left][i[missed]], len(b)).astype(np.int64)
         low_a, low_b = a.copy(), b.copy()
         top = np.iinfo(np.int64).max
         while linked.any():
@@ -99,16 +122,21 @@ def _compare(threshold: float):
                 break
             low_a, low_b = new_a, new_b
         out = pa.table({"row": np.concatenate([a, b]), "low": np.concatenate([low_a, low_b]),
-                        "n_links": np.concatenate([linked @ copies[~left], np.zeros(len(b), np.int64)])})
+                        "n_links": np.concatenate([linked @ copies[~left], back])})
         return out.filter(pa.array((out["row"].to_numpy() != out["low"].to_numpy()) | (out["n_links"].to_numpy() > 0)))
 
     return compare
 
 
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                 threshold: float = 0.9) -> DataFrame:
+                 threshold: float = 0.9, probes: int | None = None) -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``threshold``.
 
+    Each vector is compared with those of the ``probes`` nearest cells: all
+    links found are right, and a few may be missed. With None it is compared
+    with every cell that may hold a neighbour, and all links are found; the
+    work then grows faster than the table.
+
     Returns one row per vector: its id, ``n_links`` (other vectors linked with
     it directly), ``component_id`` (smallest id of its group) and ``kept`` (one
     vector of each group). Vectors that are null, zero or hold a null or
@@ -129,7 +157,7 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     sizes = distinct.groupBy(F.size("vector").alias("length")).count().collect()
     if sizes:
         centres = {r["length"]: _centres(distinct, r["length"], r["count"]) for r in sizes}
-        visits = staged(_visits(distinct, centres, threshold), "visits")
+        visits = staged(_visits(distinct, centres, threshold, probes), "visits")
         # A cell's own vectors are few beside its visitors; blocks of their own keep the copies sent to each pair few, too.
         blocks = visits.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).alias("own"),
                                             F.ceil(F.count("*") / BLOCK).alias("all")).where("own > 0")
@@ -137,7 +165,7 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 
         def side(rows: DataFrame, left: bool, own: str, other: str) -> DataFrame:
             block, every = F.pmod(F.xxhash64("row"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-            return rows.select("cell", "row", "copies", "vector", F.lit(left).alias("left"),
+            return rows.select("cell", "row", "copies", "vector", "visited", F.lit(left).alias("left"),
                                block.alias("i" if left else "j"), every.alias("j" if left else "i"))
 
         pairs = side(placed.where("home"), True, "own", "all").unionByName(side(placed, False, "all", "own"))
@@ -156,4 +184,4 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all embeddings."""
-    return near_vectors(embeddings(spark, data_dir))
+    return near_vectors(embeddings(spark, data_dir), probes=PROBES)

@@ -47,3 +47,17 @@ def test_vectors_of_each_length_are_linked(spark, monkeypatch):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table.repartition(3)).collect()}
     assert found == {i: (len(links[i]), group[i], group[i] == i) for i in range(len(vectors))}
+
+
+def test_few_probes_find_most_links_and_count_them_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr("demandflow.llm.vector_dedup.CELL", 50)
+    monkeypatch.setattr("demandflow.llm.vector_dedup.BLOCK", 32)
+    rng = np.random.default_rng(7)
+    vectors = np.repeat(rng.normal(size=(200, 16)), 5, axis=0) + rng.normal(scale=0.2, size=(1000, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(table, probes=2).collect()}
+    counts = np.array([found[i] for i in range(1000)])
+    assert (counts <= linked).all() and counts.sum() >= 0.9 * linked.sum()
+    assert counts.sum() % 2 == 0  # each link counts for both of its vectors
