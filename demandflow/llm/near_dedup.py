@@ -6,6 +6,11 @@ the buckets that bring similar sets together; folding all samples into a
 sharpest for very similar sets. Within a bucket every set is compared with one
 centre first, so a group of n near copies costs n comparisons, not n squared.
 Only buckets that still hold unconnected sets are compared further.
+
+Pages that share a template, but little else, fill buckets without being near
+copies. Comparing all of them would take the square of their number, so large
+buckets are split by the rare shingles of their members: two similar sets always
+share one of each other's rarest, and the template is not among these.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandflow.llm.components import connected_components, with_smallest_id
@@ -28,6 +33,8 @@ BAND = 4
 SKETCH_BITS = 512
 #: How far an estimate may fall below the threshold: six standard deviations at 0.8.
 MARGIN = 0.27
+#: Comparisons of sketches within one bucket; a bucket that needs more is split by rare shingles.
+BUCKET_PAIRS = 4_000_000
 
 _SIGNATURE = "n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
 _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
@@ -112,6 +119,42 @@ def _sets_of(rows: DataFrame, signed: DataFrame, source: DataFrame, width: int)
     return staged(texts.join(wanted, same).select("w.row", _full_sets(width)("t.text").alias("shingles")), "shingles")
 
 
+def _several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` brings several groups (``label``) together.
+
+    Adds ``main``, whether a row belongs to the largest group of its key, and ``n_pairs``, an upper bound of
+    the comparisons that leave out those within the largest group.
+    """
+    sizes = rows.groupBy(key, "label").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy(key).agg(F.max_by("label", "n").alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    mixed = mixed.where("most < n").select(key, "largest", (F.col("n") * (F.col("n") - F.col("most"))).alias("n_pairs"))
+    return rows.join(mixed, key).withColumn("main", F.col("label") == F.col("largest")).drop("largest")
+
+
+def _seeking(rows: DataFrame) -> DataFrame:
+    """Rows with the kinds of partner (``seeks``: main or not) they need: those of the main group skip each other."""
+    kinds = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    return rows.withColumn("seeks", F.explode(kinds))
+
+
+def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each set: of two sets at least this similar, they hold a common one.
+
+    It is among the longer set's ``1 - t`` rarest, and among the ``1 - 2t / (1 + t)`` rarest of the shorter one
+    (``rarest``). Takes and returns ``row`` and ``label``; adds ``n``, the set's size. Shingles of one set are left out.
+    """
+    each = sets.select("row", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("row")
+    ranked = each.join(often, "shingle").withColumn(
+        "rank", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle")))
+    percent = round(100 * threshold)
+    longer = F.expr(f"{100 - percent}L * n div 100 + 1")
+    shorter = F.expr(f"{100 - percent}L * n div {100 + percent} + 1")
+    return ranked.where(F.col("rank") <= longer).select(
+        "shingle", "row", "label", "n", (F.col("rank") <= shorter).alias("rarest"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``threshold``.
@@ -150,25 +193,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.greatest("row", "centre").alias("a"), F.least("row", "centre").alias("b")).distinct()
     a, b = sides(sets, "sketch")
     pairs = staged(to_centre.join(a, "a").join(b, "b").where(maybe("sketch_a", "sketch_b")).select("a", "b"), "pairs")
-    a, b = sides(_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("row")), sets, source, shingle_words), "shingles")
-    links = staged(pairs.join(a, "a").join(b, "b").where(_as_similar(F.col("shingles_a"), F.col("shingles_b"), threshold))
-                   .select("a", "b"), "links")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        a, b = sides(_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("row")), sets, source, shingle_words), "shingles")
+        similar = _as_similar(F.col("shingles_a"), F.col("shingles_b"), threshold)
+        return staged(pairs.join(a, "a").join(b, "b").where(similar).select("a", "b"), "links")
+
+    links = confirmed(pairs)
     groups = connected_components(links)
 
     # Buckets that hold more than one group: compare across groups, and return only real links.
     labelled = shared.join(groups, shared["row"] == groups["node"], "left").select(
         "bucket", "row", F.coalesce("component", "row").alias("label"))
-    split = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    unsettled = staged(labelled.join(split, "bucket").join(sets.select("row", "sketch"), "row")
-                       .select("bucket", "row", "label", "sketch"), "unsettled")
-    a, b = unsettled.alias("a"), unsettled.alias("b")
-    likely = staged(a.join(b, F.expr("a.bucket = b.bucket and a.label <> b.label") & maybe("a.sketch", "b.sketch"),
-                           "left_semi"), "likely")
+    unsettled = staged(_several_groups(labelled, "bucket").join(sets.select("row", "sketch"), "row"), "unsettled")
+    few = unsettled.where(F.col("n_pairs") <= BUCKET_PAIRS).drop("n_pairs")
+    meet = F.expr("a.bucket = b.bucket and a.seeks = b.main and a.label <> b.label") & maybe("a.sketch", "b.sketch")
+    likely = staged(_seeking(few).alias("a").join(few.alias("b"), meet, "left_semi").drop("seeks")
+                    .dropDuplicates(["bucket", "row"]), "likely")
     full = likely.join(_sets_of(likely.select("row"), sets, source, shingle_words), "row")
-    a, b = full.alias("a"), full.alias("b")
-    across = staged(a.join(b, F.expr("a.bucket = b.bucket and a.label < b.label") & maybe("a.sketch", "b.sketch")
-                           & _as_similar(F.col("a.shingles"), F.col("b.shingles"), threshold))
-                    .select(F.col("a.row").alias("a"), F.col("b.row").alias("b")), "links")
+    across = staged(_seeking(full).alias("a").join(
+        full.alias("b"), meet & _as_similar(F.col("a.shingles"), F.col("b.shingles"), threshold))
+        .select(F.col("a.row").alias("a"), F.col("b.row").alias("b")), "links")
+
+    many = staged(unsettled.where(F.col("n_pairs") > BUCKET_PAIRS).select("row", "label").distinct(), "many")
+    if not many.isEmpty():
+        rare = _rare_shingles(_sets_of(many.select("row"), sets, source, shingle_words).join(many, "row"), threshold)
+        rare = staged(_several_groups(staged(rare, "rare"), "shingle").join(sets.select("row", "sketch"), "row"), "rare")
+        meet = F.expr("a.shingle = b.shingle and a.seeks = b.main and a.label <> b.label and a.n <= b.n")
+        found = _seeking(rare.where("rarest")).alias("a").join(rare.alias("b"), meet & maybe("a.sketch", "b.sketch"))
+        across = across.unionByName(confirmed(staged(
+            found.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), "pairs")))
     if not across.isEmpty():
         groups = connected_components(links.unionByName(across))
 
