@@ -145,11 +145,12 @@ def _sort_shard(ranges: int):
             run["row"] = row[example][owner[distinct]]
             run["start"] = start[example][owner[distinct]] + distinct - edges[owner[distinct]]
             run.sort(order=["a", "b"])
-            cuts = np.searchsorted(run["a"], (np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)))
-            parts = np.split(run, cuts)
+            part = run["a"] // np.uint64(((1 << 64) - 1) // ranges)
+            own, first = np.unique(part, return_index=True)
             out.append(pa.table({
-                "row": pa.nulls(ranges, pa.int64()), "start": pa.nulls(ranges, pa.int64()), "end": pa.nulls(ranges, pa.int64()),
-                "range": pa.array(range(ranges), pa.int32()), "run": pa.array([p.tobytes() for p in parts], pa.binary())}))
+                "row": pa.nulls(len(own), pa.int64()), "start": pa.nulls(len(own), pa.int64()), "end": pa.nulls(len(own), pa.int64()),
+                "range": pa.array(own.astype(np.int32)),
+                "run": pa.array([p.tobytes() for p in np.split(run, first[1:])][:len(own)], pa.binary())}))
         return pa.concat_tables(out)
 
     return sort_shard
@@ -216,7 +217,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = texts.join(wanted, same).select("w.row", "t.text", "w.places").mapInArrow(
         _cut, "shard long, part long, row long, start int, bytes binary")
     found = staged(pieces.groupBy("shard", "part").applyInArrow(
-        _sort_shard(max(1, min(1000, shards))), "row long, start long, end long, range int, run binary"), "found")
+        _sort_shard(shards), "row long, start long, end long, range int, run binary"), "found")
     across = found.where("range is not null").groupBy("range").applyInArrow(
         _search_runs, "row long, start long, end long")
     spans = found.where("range is null").select("row", "start", "end").unionByName(across)

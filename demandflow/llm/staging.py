@@ -10,14 +10,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandflow.config import shared_dir
 
-#: Rows of a few numbers each that a join may send to every executor (some 10 MB).
-BROADCAST_ROWS = 200_000
+#: The largest table that a join may send to every executor.
+BROADCAST_BYTES = 10 << 20
 
 #: Text sent to a Python worker at a time. Work arrays take some ten times as much.
 BATCH_BYTES = 2 << 20
@@ -57,10 +60,27 @@ def release(spark: SparkSession, before: int = 0) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
+def _row_bytes(kind: T.DataType, column: Column) -> Column:
+    """About how much memory a value takes, with all entries of its lists."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return 16 + F.coalesce(F.octet_length(column), F.lit(0)).cast("long")
+    if isinstance(kind, T.ArrayType):
+        fields = len(kind.elementType.fields) + 2 if isinstance(kind.elementType, T.StructType) else 1
+        return 16 + F.greatest(F.size(column), F.lit(0)).cast("long") * 8 * fields
+    return F.lit(8).cast("long")
+
+
 def small_or_shuffled(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a staged table for broadcast if it is small enough; else joins shuffle as usual."""
-    rows = df.count() if rows is None else rows
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    """Mark a staged table for broadcast if its values take few enough bytes; else joins shuffle as usual.
+
+    ``rows`` gives the number of rows of a table that is not staged and holds numbers only.
+    """
+    if rows is None:
+        each = reduce(add, [_row_bytes(f.dataType, F.col(f.name)) for f in df.schema.fields])
+        size = df.agg(F.sum(each)).first()[0] or 0
+    else:
+        size = rows * 8 * len(df.columns)
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def keep_decided(docs: DataFrame, decisions: DataFrame, keys: dict[str, Column]) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 
 from demandflow.llm import (exact_dedup, language_id, line_dedup, near_dedup, packing, personal_data,
-                            repeated_passages, sentence_pieces, suffix_arrays, token_counts, word_tokens)
+                            repeated_passages, sentence_pieces, staging, suffix_arrays, token_counts, word_tokens)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, row int"
 
@@ -74,6 +74,36 @@ def test_near_duplicates(docs, rows):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket_pairs", [near_dedup.BUCKET_PAIRS, 0])
+def test_near_duplicates_among_pages_of_one_template(monkeypatch, spark, bucket_pairs):
+    # Made-up pages, 50 to 75 % alike; some have a near copy, with up to 25 words changed or added.
+    monkeypatch.setattr(near_dedup, "BUCKET_PAIRS", bucket_pairs)
+    rng = random.Random(5)
+    template = words(rng, 200, "t").split()
+    pages = [template[:100] + words(rng, rng.randint(35, 90)).split() + template[100:] for _ in range(150)]
+    for page in pages[:60]:
+        copy = page + words(rng, rng.randrange(20)).split()
+        for _ in range(rng.randrange(6)):
+            copy[rng.randrange(len(copy))] = "changed"
+        pages.append(copy)
+    sets = [{tuple(p[i:i + 5]) for i in range(len(p) - 4)} for p in pages]
+    group = list(range(len(pages)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group)) and 150 <= len(set(group)) < 190
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    rows = spark.range(100).selectExpr("id", "sequence(1L, if(id = 0, 2000000L, 1L)) AS places")
+    hint = "ResolvedHint (strategy=broadcast)"
+    assert hint not in staging.small_or_shuffled(rows)._jdf.queryExecution().analyzed().toString()
+    assert hint in staging.small_or_shuffled(rows.where("id > 0"))._jdf.queryExecution().analyzed().toString()
+
+
 def test_common_lines_match_reference_sql(spark, docs, rows):
     ids = docs.where("doc_id is not null")
     documents = ids.select("doc_id", "text").toPandas()
