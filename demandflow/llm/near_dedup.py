@@ -33,8 +33,8 @@ BAND = 4
 SKETCH_BITS = 512
 #: How far an estimate may fall below the threshold: six standard deviations at 0.8.
 MARGIN = 0.27
-#: Comparisons of sketches within one bucket; a bucket that needs more is split by rare shingles.
-BUCKET_PAIRS = 4_000_000
+#: Comparisons within one bucket; one that needs more is split by rare shingles. Each may take two full sets.
+BUCKET_PAIRS = 10_000
 
 _SIGNATURE = "n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
 _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
