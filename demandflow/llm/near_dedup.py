@@ -215,16 +215,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         full.alias("b"), meet & _as_similar(F.col("a.shingles"), F.col("b.shingles"), threshold))
         .select(F.col("a.row").alias("a"), F.col("b.row").alias("b")), "links")
 
-    many = staged(unsettled.where(F.col("n_pairs") > BUCKET_PAIRS).select("row", "label").distinct(), "many")
+    if not across.isEmpty():
+        links = links.unionByName(across)
+        groups = connected_components(links)
+
+    # Links found in small buckets have joined many of the groups that large buckets hold.
+    many = unsettled.where(F.col("n_pairs") > BUCKET_PAIRS).select("row").distinct()
+    many = staged(many.join(groups, many["row"] == groups["node"], "left").select(
+        "row", F.coalesce("component", "row").alias("label")), "many")
     if not many.isEmpty():
         rare = _rare_shingles(_sets_of(many.select("row"), sets, source, shingle_words).join(many, "row"), threshold)
         rare = staged(_several_groups(staged(rare, "rare"), "shingle").join(sets.select("row", "sketch"), "row"), "rare")
         meet = F.expr("a.shingle = b.shingle and a.seeks = b.main and a.label <> b.label and a.n <= b.n")
         found = _seeking(rare.where("rarest")).alias("a").join(rare.alias("b"), meet & maybe("a.sketch", "b.sketch"))
-        across = across.unionByName(confirmed(staged(
-            found.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), "pairs")))
-    if not across.isEmpty():
-        groups = connected_components(links.unionByName(across))
+        across = confirmed(staged(found.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), "pairs"))
+        if not across.isEmpty():
+            groups = connected_components(links.unionByName(across))
 
     grouped = members.join(groups, members["class"] == groups["node"], "left").select(
         "row", "doc_id", "text_key", "n_shingles", F.coalesce("component", "class").alias("group"))
