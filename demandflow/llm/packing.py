@@ -179,11 +179,14 @@ def packed(pieces: DataFrame, context: int = CONTEXT) -> DataFrame:
 
     Pieces of one length are interchangeable, so they are numbered and take the
     places planned for that length in turn. A length that many pieces share is
-    numbered in groups, one task each. No pieces give no sequences.
+    numbered in groups, one task each. No pieces give no sequences. Further
+    columns, such as the token ids, stay out of the numbering and are joined to
+    the places at the end.
     """
-    pieces = staged(pieces, "pieces")
-    groups = max(1, pieces.count() // _NUMBERED_TOGETHER) * 4
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    stored = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    groups = max(1, stored.count() // _NUMBERED_TOGETHER) * 4
+    pieces = stored.select("_row", "doc_id", "piece", "length", F.pmod(
+        F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("_group"))
     sizes = staged(pieces.groupBy("length", "_group").count(), "sizes")
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_begin"))
@@ -198,20 +201,21 @@ def packed(pieces: DataFrame, context: int = CONTEXT) -> DataFrame:
     p, s = numbered.alias("p"), F.broadcast(slots).alias("s")
     placed = p.join(s, F.expr("p.length = s.length and p._number >= s._first and p._number < s._last"))
     at = F.col("_number") - F.col("_first")
-    return placed.select(
-        *[F.col(f"p.{c}") for c in pieces.columns if c != "_group"],
-        (F.col("_sequence") + F.floor(at / F.col("_each"))).alias("sequence_id"),
+    places = placed.select(
+        "_row", (F.col("_sequence") + F.floor(at / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + at % F.col("_each") * F.col("p.length")).alias("offset"))
+    return stored.join(places, "_row").drop("_row")
 
 
 def packed_documents(docs: DataFrame, content: str | None = None) -> DataFrame:
-    """Where every token of every document goes, in sequences of 2048 tokens.
+    """The tokens of every document, with their places in sequences of 2048 tokens.
 
-    ``ids_crc32`` is a checksum of each piece's ids.
+    The pieces of a sequence in the order of ``offset``, their ``ids`` put
+    together, are that sequence's tokens.
     """
-    return packed(token_pieces(docs, content or vocabulary(), checksum=True))
+    return packed(token_pieces(docs, content or vocabulary()))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packed_documents(documents(spark, data_dir))
+    """Where the tokens of all documents go in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    return packed(token_pieces(documents(spark, data_dir), vocabulary(), checksum=True))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from tokenizers import Tokenizer
 
 from demandflow.llm import (exact_dedup, language_id, line_dedup, near_dedup, packing, personal_data,
                             repeated_passages, sentence_pieces, staging, suffix_arrays, token_counts, word_tokens)
@@ -206,6 +207,19 @@ def test_packing_is_gapless_and_close_to_the_least(docs, rows):
     assert len(sequences) <= -(-sum(r.length for r in placed) // packing.CONTEXT) + 1
 
 
+def test_packed_sequences_hold_all_tokens(docs, rows):
+    content = word_tokens.vocabulary()
+    library = Tokenizer.from_str(content)
+    found = defaultdict(list)
+    for r in packing.packed_documents(docs.where("doc_id is not null"), content).collect():
+        assert len(r.ids) == 4 * r.length
+        found[r.doc_id].append((r.start, r.ids))
+    for doc_id, text, *_ in rows[:-1]:
+        ids = np.frombuffer(b"".join(ids for _, ids in sorted(found.pop(doc_id))), "<u4")
+        assert ids.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, packing.END]
+    assert not found
+
+
 def test_packing_plan_uses_every_piece():
     rng = random.Random(1)
     for context, most in ((10, 10), (100, 60), (2048, 2048)):
