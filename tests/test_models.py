@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from demandflow.operators import forecasting
 from demandflow.plans import modelling, requests
 from demandflow.streaming import requests as request_streams
 from tests.helpers import normalized, spark_rows
@@ -20,6 +21,25 @@ def test_training_metrics_and_law(spark, sf001):
     assert row.mape < naive
 
 
+def test_training_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    config = forecasting.CALENDAR.with_trees(2, 1)
+    numbers = [F.col("id").alias(c) for c in (*config.numeric, config.label) if c != "Store"]
+    rows = spark.range(100).select((F.col("id") % 5).alias("Store"), *numbers,
+                                   *[F.lit("a").alias(c) for c in config.categories]).repartition(40)
+    build, seen = forecasting.build_pipeline, []
+
+    class Watched:
+        def fit(self, train):
+            seen.append((train.rdd.getNumPartitions(), train.count()))
+            return build(config).fit(train)
+
+    monkeypatch.setattr(forecasting, "build_pipeline", lambda config: Watched())
+    forecasting.fit(rows, config)
+    monkeypatch.setattr(forecasting, "ROWS_PER_TASK", 30)
+    forecasting.fit(rows, config)
+    assert seen == [(1, 100), (4, 100)]
+
+
 def test_forecasts_finite_and_repeatable(spark, sf001):
     a = modelling.holdout_forecasts(spark, sf001)
     rows = a.collect()
