@@ -211,9 +211,9 @@ def packed_documents(docs: DataFrame, content: str | None = None) -> DataFrame:
     """The tokens of every document, with their places in sequences of 2048 tokens.
 
     The pieces of a sequence in the order of ``offset``, their ``ids`` put
-    together, are that sequence's tokens.
+    together, are that sequence's tokens. ``ids_crc32`` is a checksum of them.
     """
-    return packed(token_pieces(docs, content or vocabulary()))
+    return packed(token_pieces(docs, content or vocabulary())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

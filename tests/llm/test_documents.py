@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import duckdb
@@ -212,7 +213,7 @@ def test_packed_sequences_hold_all_tokens(docs, rows):
     library = Tokenizer.from_str(content)
     found = defaultdict(list)
     for r in packing.packed_documents(docs.where("doc_id is not null"), content).collect():
-        assert len(r.ids) == 4 * r.length
+        assert len(r.ids) == 4 * r.length and r.ids_crc32 == zlib.crc32(r.ids)
         found[r.doc_id].append((r.start, r.ids))
     for doc_id, text, *_ in rows[:-1]:
         ids = np.frombuffer(b"".join(ids for _, ids in sorted(found.pop(doc_id))), "<u4")
