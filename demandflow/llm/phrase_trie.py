@@ -59,12 +59,15 @@ class PhraseTrie:
             left = left[~fits]
         return slots
 
-    def count(self, codes: np.ndarray, joined: np.ndarray) -> np.ndarray:
-        """Occurrences of each phrase. ``joined`` says whether a word and the next one may share a phrase."""
+    def count(self, codes: np.ndarray, joined: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
+        """Occurrences of each phrase. ``joined`` says whether a word and the next one may share a phrase.
+
+        An occurrence counts as often as ``times`` says at its first word, or once.
+        """
         number = np.searchsorted(self.words, codes)
         number[number == len(self.words)] = 0
         known = self.words[number] == codes
-        at, counts = np.flatnonzero(known), np.zeros(len(self.phrases), np.int64)
+        at, counts = np.flatnonzero(known & joined), np.zeros(len(self.phrases), np.int64)
         state = np.zeros(len(at), np.int64)
         for word in range(self.phrases.shape[1]):
             if word:
@@ -76,5 +79,7 @@ class PhraseTrie:
                 own = self.owner[child] == state
                 at, state = at[own], child[own]
             found = self.phrase[state]
-            counts += np.bincount(found[found >= 0], minlength=len(counts))
+            ends = found >= 0
+            each = None if times is None else times[at[ends] - word]
+            counts += np.bincount(found[ends], each, len(counts)).astype(np.int64)
         return counts

@@ -1,17 +1,18 @@
 """Phrases whose words occur together far more often than each on its own.
 
-A phrase can only be frequent if all its parts are. So candidates are searched
+A phrase can only be frequent if all its parts are. So phrases are searched
 level by level: tasks propose word sequences whose parts passed the level
-before, as told by a bit filter of fixed size. The candidates then go into
-tries of bounded size, which are sent to all tasks. Each task walks its texts
-through a trie, all positions at once, and the counts of all tasks are added up.
+before, as told by a bit filter of fixed size. Equal sequences go to the same
+shard. There, those that may be frequent enough form a trie of bounded size,
+and the trie counts the shard's sequences. So each level reads the texts once,
+however many phrases there are.
 
 Words are compared by codes of 64 bits that also hold the language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from demandflow.llm.staging import small_batches, small_or_shuffled, staged
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, runs, span_hashes, spread, text_bytes
 
-#: Phrases of one trie; more of them take more tries, and a pass over the texts each.
-TRIE_PHRASES = 1_000_000
+#: Word sequences that one trie counts, on average. More texts take more tries, of the same size.
+TRIE_PHRASES = 1 << 18
+#: Entries that a task collects before it adds up equal ones and passes them on.
+_COLLECTED = 1 << 20
 #: Bits of the filter for parts of phrases (16 MB). A fuller filter lets more candidates pass, and loses none.
 _FILTER_BITS = 1 << 27
 #: Phrases of a language that are ranked in one task before the best of all tasks are.
@@ -70,10 +73,23 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _collected(parts: Iterator[tuple], size: Callable[[tuple], int]) -> Iterator[list[tuple]]:
+    """Lists of parts with about ``_COLLECTED`` entries in all."""
+    held, entries = [], 0
+    for part in parts:
+        held.append(part)
+        entries += size(part)
+        if entries >= _COLLECTED:
+            yield held
+            held, entries = [], 0
+    if entries:
+        yield held
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``code``, ``lang``, ``word`` and ``n`` of every word, in each language."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]]:
         for batch in batches:
             for codes, _, text, data, starts, ends in _words(batch):
                 codes, at, n = np.unique(codes, return_index=True, return_counts=True)
@@ -82,12 +98,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
                 until = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 words = pa.StringArray.from_buffers(len(at), pa.py_buffer(until), pa.py_buffer(letters))
-                yield pa.RecordBatch.from_arrays(
-                    [_long(codes), batch.column(2).take(pa.array(text[at])), words, pa.array(n)],
-                    names=["code", "lang", "word", "n"])
+                yield codes, n, batch.column(2).take(pa.array(text[at])), words
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _collected(found(batches), lambda part: len(part[0])):
+            codes, n, langs, words = zip(*held)
+            codes, at, same = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
+            at, n = pa.array(at), np.bincount(same, np.concatenate(n)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [_long(codes), pa.concat_arrays(langs).take(at), pa.concat_arrays(words).take(at), pa.array(n)],
+                names=["code", "lang", "word", "n"])
 
-    found = texts.mapInArrow(count, "code long, lang string, word string, n long")
-    return found.groupBy("code", "lang", "word").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "code long, lang string, word string, n long")
+    return counted.groupBy("code", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def _filter(phrases: DataFrame, size: int) -> np.ndarray:
@@ -107,11 +130,17 @@ def _filter(phrases: DataFrame, size: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def _candidates(texts: DataFrame, parts: DataFrame, size: int, least: int) -> DataFrame:
-    """Phrases of ``size`` words whose two parts of one word less are both among ``parts``."""
+def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct row of ``codes`` with its hash and the sum of its ``n``."""
+    keys, at, same = np.unique(_keys(codes.T, codes.shape[1])[0], return_index=True, return_inverse=True)
+    return codes[at], keys, np.bincount(same, n, len(keys)).astype(np.int64)
+
+
+def _sequences(texts: DataFrame, parts: DataFrame, size: int, shards: int) -> DataFrame:
+    """Sequences of ``size`` words whose two parts of one word less are both among ``parts``, packed by shard."""
     shared = texts.sparkSession.sparkContext.broadcast(_filter(parts, size - 1))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray]]:
         known = shared.value
         for batch in batches:
             for codes, joined, *_ in _words(batch):
@@ -122,44 +151,44 @@ def _candidates(texts: DataFrame, parts: DataFrame, size: int, least: int) -> Da
                 passed = passed[:-1] & passed[1:]
                 for i in range(size - 1):
                     passed &= joined[i:len(passed) + i]
-                at = np.flatnonzero(passed)
-                _, first, n = np.unique(_keys(codes, size)[at], return_index=True, return_counts=True)
-                phrases = codes[at[first][:, None] + np.arange(size)]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                    np.arange(len(n) + 1, dtype=np.int32) * size, _long(phrases.ravel())), pa.array(n)], names=["phrase", "n"])
-
-    found = texts.mapInArrow(search, "phrase array<long>, n long")
-    return found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("phrase")
-
-
-def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """``phrase`` and ``n`` for each candidate, counted over all texts."""
-    tries = -(-candidates.count() // TRIE_PHRASES)
-    own = F.pmod(F.xxhash64(F.slice("phrase", 1, 2)), F.lit(max(tries, 1)))
-    counts = None
-    for number in range(max(tries, 1)):
-        lists = candidates.where(own == number).toArrow()["phrase"].combine_chunks()
-        phrases = np.zeros((len(lists), longest), np.uint64)
-        sizes = np.diff(lists.offsets.to_numpy())
-        phrases[np.arange(longest) < sizes[:, None]] = lists.flatten().to_numpy().view(np.uint64)
-        shared = texts.sparkSession.sparkContext.broadcast(PhraseTrie(phrases))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            total = np.zeros(len(trie.phrases), np.int64)
-            for batch in batches:
-                for codes, joined, *_ in _words(batch):
-                    total += trie.count(codes, joined)
-            at = np.flatnonzero(total)
-            found = trie.phrases[at]
-            ends = np.concatenate([[0], np.cumsum((found > 0).sum(axis=1))]).astype(np.int32)
+                yield (codes[np.flatnonzero(passed)[:, None] + np.arange(size)],)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _collected(found(batches), lambda part: len(part[0])):
+            codes = np.concatenate([part[0] for part in held])
+            codes, keys, n = _summed(codes, np.ones(len(codes)))
+            shard = (keys >> np.uint64(32)) % np.uint64(shards)
+            order = np.argsort(shard, kind="stable")
+            numbers, first = np.unique(shard[order], return_index=True)
+            edges = [*first.tolist(), len(order)]
+            codes, n = codes[order], n[order]
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(ends, _long(found[found > 0])), pa.array(total[at])], names=["phrase", "n"])
+                [_long(numbers), *[pa.array([v[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+                                   for v in (codes, n)]], names=["shard", "codes", "n"])
+
+    return texts.mapInArrow(pack, "shard long, codes binary, n binary")
+
+
+def _frequent(sequences: DataFrame, size: int, least: int) -> DataFrame:
+    """``phrase`` and ``n`` of the sequences that occur ``least`` times, counted by a trie for each shard."""
+
+    def count(shard: pa.Table) -> pa.Table:
+        codes, n = (np.frombuffer(b"".join(shard[c].to_pylist()), t) for c, t in (("codes", np.uint64), ("n", np.int64)))
+        codes = codes.reshape(-1, size)
+        # Sequences that share a bin with too few others cannot be frequent.
+        bins = (_keys(codes.T, size)[0] & np.uint64((1 << len(codes).bit_length() + 1) - 1)).astype(np.int64)
+        likely = np.bincount(bins, n)[bins] >= least
+        codes, n = codes[likely], n[likely]
+        phrases, total = codes[:0], n[:0]
+        if len(codes):
+            trie = PhraseTrie(_summed(codes, n)[0])
+            joined = np.tile(np.arange(size) < size - 1, len(codes))
+            total = trie.count(codes.ravel(), joined, np.repeat(n, size))
+            phrases, total = trie.phrases[total >= least], total[total >= least]
+        return pa.table([pa.ListArray.from_arrays(np.arange(len(total) + 1, dtype=np.int32) * size, _long(phrases.ravel())),
+                         pa.array(total)], names=["phrase", "n"])
 
-        part = staged(texts.mapInArrow(count, "phrase array<long>, n long").groupBy("phrase").agg(
-            F.sum("n").alias("n")), "phrase_counts")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return sequences.groupBy("shard").applyInArrow(count, "phrase array<long>, n long")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
@@ -181,14 +210,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     texts = docs.select(F.xxhash64(lang).alias("language"), "text", lang.alias("lang"))
     words = staged(word_counts(texts), "words")
     frequent = words.where(F.col("n") >= least).select(F.array("code").alias("phrase"), "n")
-    parts, found = frequent, []
+    shards = -(-(words.agg(F.sum("n")).first()[0] or 1) // TRIE_PHRASES)
+    parts, counts = frequent, None
     for size in range(2, longest + 1):
-        parts = staged(_candidates(texts, parts, size, least), "candidates")
-        found.append(parts)
-    candidates = found[0]
-    for more in found[1:]:
-        candidates = candidates.unionByName(more)
-    counts = _counted(texts, candidates, longest)
+        parts = staged(_frequent(_sequences(texts, parts, size, shards), size, least), "phrases")
+        counts = parts if counts is None else counts.unionByName(parts)
     return _ranked(_scored(counts, frequent, covered), words, top)
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from demandflow.llm import phrases
 from demandflow.llm.phrase_trie import PhraseTrie
@@ -65,6 +66,23 @@ def test_equals_plain_count(spark, monkeypatch):
     assert phrases.collocations(docs.where("text is null")).count() == 0
 
 
+def test_more_tries_do_not_read_the_texts_more_often(spark, monkeypatch):
+    reads = []
+    for size in (1_000_000, 50):
+        read = spark.sparkContext.accumulator(0)
+
+        def seen(text, read=read):
+            read.add(1)
+            return text
+
+        docs = spark.createDataFrame([("en", f"a{i % 40} b{i % 40} c{i % 40}") for i in range(800)], "lang string, text string")
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", size)
+        text = F.udf(seen, "string").asNondeterministic()("text")
+        assert phrases.collocations(docs.select("lang", text.alias("text"))).count() == 40
+        reads.append(read.value)
+    assert reads == [2400, 2400]
+
+
 def test_trie_counts_every_phrase():
     rng = np.random.default_rng(2)
     codes = rng.integers(1, 2000, 30_000).astype(np.uint64)
