@@ -98,6 +98,18 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark):
     assert back == sorted(rows)
 
 
+def test_product_rows_are_shuffled_once(spark, sf0001):
+    for ordered in (False, True):
+        rows = products.inputs.product_training_rows(spark, sf0001, ordered)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1
+    raw = products.inputs.product_days(spark, sf0001)
+    key = cleaning.PRODUCT_DAY_KEY
+    with cleaning.resolved(cleaning.by_series(raw), key, cleaning.PRODUCT_DAY_VALUES) as (_, conflicts):
+        plan = raw.join(conflicts, key, "left_semi")._jdf.queryExecution().optimizedPlan().toString()
+        assert "rightHint=(strategy=broadcast)" in plan
+
+
 def test_sorted_export_parts_are_in_key_order(spark, sf001):
     rows = features.complete_rows(products.inputs.product_feature_rows(spark, sf001))
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "export")
