@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandflow.config import output_path
 from demandflow.operators import cleaning, features, profiling
 from demandflow.plans import inputs
-from demandflow.sources.files import read_csv_parts, write_csv, write_parquet, write_sorted_csv
+from demandflow.sources.files import read_csv_parts, write_csv, write_parquet
 from demandflow.sources.schemas import PRODUCT_FEATURES
 
 FEATURE_COLUMNS = [f.name for f in PRODUCT_FEATURES.fields]
@@ -80,11 +80,12 @@ def feature_folder_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete feature rows exported as CSV in (product_id, location_id, date) order.
 
-    Part files are range-partitioned by the key, so reading them in name
-    order gives the key order.
+    Part files hold ascending ranges of series, so reading them in name order
+    gives the key order. The raw rows are dealt by these ranges, and stay where
+    they are from then on.
     """
     folder = output_path(spark, data_dir, "exports", "product_training_csv")
-    write_sorted_csv(inputs.product_training_rows(spark, data_dir), folder, SORT_KEY)
+    write_csv(inputs.product_training_rows(spark, data_dir, ordered=True).sortWithinPartitions(*SORT_KEY), folder)
     return read_csv_parts(spark, folder, PRODUCT_FEATURES)
 
 

@@ -110,6 +110,16 @@ def test_product_rows_are_shuffled_once(spark, sf0001):
         assert "rightHint=(strategy=broadcast)" in plan
 
 
+def test_training_export_is_written_in_key_order(spark, sf001):
+    rows = products.product_training_export(spark, sf001).count()
+    folder = products.output_path(spark, sf001, "exports", "product_training_csv")
+    keys = []
+    for part in sorted(glob.glob(os.path.join(folder.removeprefix("file:"), "part-*.csv"))):
+        keys += [(r.product_id, r.location_id, r.date) for r in read_csv_parts(spark, part, PRODUCT_FEATURES).collect()]
+    assert len(keys) == rows > 0
+    assert keys == sorted(keys)
+
+
 def test_sorted_export_parts_are_in_key_order(spark, sf001):
     rows = features.complete_rows(products.inputs.product_feature_rows(spark, sf001))
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "export")
