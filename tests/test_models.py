@@ -40,6 +40,13 @@ def test_training_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch):
     assert seen == [(1, 100), (4, 100)]
 
 
+def test_every_core_trains_on_as_many_tasks_as_the_others():
+    assert forecasting.training_tasks(0, 12) == 1
+    assert forecasting.training_tasks(85_000, 12) == 9
+    assert forecasting.training_tasks(825_587, 8) == 8
+    assert forecasting.training_tasks(50_000_000, 12) == 60
+
+
 def test_forecasts_finite_and_repeatable(spark, sf001):
     a = modelling.holdout_forecasts(spark, sf001)
     rows = a.collect()
