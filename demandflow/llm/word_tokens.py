@@ -2,8 +2,9 @@
 
 Such vocabularies never join characters across white space, so a text's ids are
 the ids of its words in a row. Each distinct word of a batch is encoded once,
-and all distinct words of one length are merged together as NumPy rows. Words
-outside plain Latin text are left to the library itself.
+unless an earlier batch had it, and all new words of one length are merged
+together as NumPy rows. Words outside plain Latin text are left to the library
+itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from demandflow.llm.text import runs, spread
 _PLAIN = "^[!-~¡-ɏ]*$"
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 _LONGEST = 64
+#: Words whose ids are remembered from batch to batch.
+_REMEMBERED = 1 << 17
 _NONE = np.uint32(0xFFFFFFFF)
 _PAD = 0xFFFF
 
@@ -82,6 +85,7 @@ class WordTokenizer:
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.merged = np.array([ids[a + b] for a, b in merges], np.uint32)
         self.ranks = _PairRanks(np.array([ids[a] << 16 | ids[b] for a, b in merges], np.uint32))
+        self.known = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _merge(self, tokens: np.ndarray) -> np.ndarray:
         """Merge the lowest-ranked, leftmost pair of each row until none is left; rows are padded."""
@@ -153,6 +157,24 @@ class WordTokenizer:
         begins[others] = len(flat) + np.cumsum(lengths[others]) - lengths[others]
         return np.concatenate([flat, *rest]), begins, lengths
 
+    def _remembered(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``_words``, but words of earlier batches are looked up. Too many of them give way to those of this batch."""
+        known, ids, begins, lengths = self.known
+        at = pc.index_in(words, value_set=known)
+        new = words.filter(at.is_null())
+        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(known) + np.arange(len(new))
+        if len(new):
+            new_ids, new_begins, new_lengths = self._words(new)
+            begins = np.concatenate([begins, new_begins + len(ids)])
+            ids, lengths = np.concatenate([ids, new_ids]), np.concatenate([lengths, new_lengths])
+            if len(lengths) <= _REMEMBERED:
+                self.known = pa.concat_arrays([known, new]), ids, begins, lengths
+            else:
+                own = lengths[at]
+                self.known = words, ids[spread(begins[at], own)], np.cumsum(own) - own, own
+        return ids, begins[at], lengths[at]
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Ids of all texts, in runs: first and last text, their ids in a row, each text's id count.
 
@@ -174,7 +196,7 @@ class WordTokenizer:
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
         at = lists.offsets.to_numpy().astype(np.int64)
-        return coded.indices.to_numpy(), at - at[0], self._words(coded.dictionary)
+        return coded.indices.to_numpy(), at - at[0], self._remembered(coded.dictionary)
 
 
 @lru_cache(maxsize=2)

@@ -159,6 +159,18 @@ def test_word_tokens_equal_the_library():
     assert found == expected
 
 
+@pytest.mark.parametrize("remembered", [1 << 17, 4])
+def test_words_of_earlier_batches_are_not_encoded_again(monkeypatch, remembered):
+    monkeypatch.setattr(word_tokens, "_REMEMBERED", remembered)
+    fast, encoded = word_tokens.WordTokenizer(word_tokens.vocabulary()), []
+    encode = fast._words
+    monkeypatch.setattr(fast, "_words", lambda words: encoded.append(words.to_pylist()) or encode(words))
+    for text in ("one two three", "two four 東京 three", "four", "", "five one four's"):
+        ids = [i for _, _, ids, _ in fast.encode(pa.array([text])) for i in ids.tolist()]
+        assert ids == fast.library.encode(text, add_special_tokens=False).ids
+    assert encoded[:2] == [["one", "two", "three"], ["four", "東京"]]
+
+
 def test_sentence_pieces_equal_the_library():
     rng = random.Random(3)
     texts = ["", " ", " a  b ", "\n\n x", "日本語 😀", "z" * 100]
