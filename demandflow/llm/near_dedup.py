@@ -10,7 +10,10 @@ Only buckets that still hold unconnected sets are compared further.
 Pages that share a template, but little else, fill buckets without being near
 copies. Comparing all of them would take the square of their number, so large
 buckets are split by the rare shingles of their members: two similar sets always
-share one of each other's rarest, and the template is not among these.
+share one of each other's rarest, and the template is not among these. Pages that
+are alike, but not alike enough, may share rare shingles, too. A parity map of
+each full set tells them apart: two maps never differ in more bits than the sets
+do in shingles.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandflow.llm.components import connected_components, with_smallest_id
-from demandflow.llm.staging import keep_decided, small_batches, small_or_shuffled, staged
+from demandflow.llm.staging import keep_decided, small_batches, small_or_shuffled, split_by_key, staged
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, shingle_sets
 
@@ -35,6 +38,10 @@ SKETCH_BITS = 512
 MARGIN = 0.27
 #: Comparisons within one bucket; one that needs more is split by rare shingles. Each may take two full sets.
 BUCKET_PAIRS = 10_000
+#: Bits of the parity map of a full set, and sets mapped at a time.
+PARITY_BITS, _MAPPED_TOGETHER = 2048, 256
+#: A map's words are columns of their own: in a join that compares millions of maps, lists take ten times as long.
+_PARITIES = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
 
 _SIGNATURE = "n_shingles long, set_a long, set_b long, sketch array<long>, bands array<long>"
 _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
@@ -97,11 +104,36 @@ def _full_sets(width: int):
     return full_sets
 
 
+def _parity_maps():
+    @F.arrow_udf("array<long>")
+    def parity_maps(sets: pa.Array) -> pa.Array:
+        maps = [np.empty(0, np.int64)]
+        for at in range(0, len(sets), _MAPPED_TOGETHER):
+            some = sets.slice(at, _MAPPED_TOGETHER)
+            owner = np.repeat(np.arange(len(some)), np.diff(some.offsets.to_numpy()))
+            bits = (mix(some.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = np.bincount(owner * PARITY_BITS + bits, minlength=len(some) * PARITY_BITS) & 1
+            maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+        return _lists(np.concatenate(maps), PARITY_BITS // 64)
+
+    return parity_maps
+
+
+def _differing_bits(a: list[Column], b: list[Column]) -> Column:
+    return reduce(lambda x, y: x + y, [F.bit_count(v.bitwiseXOR(w)) for v, w in zip(a, b)])
+
+
+def _may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether the parity maps of two sets of ``n`` shingles allow this similarity; true for all sets that have it."""
+    percent = round(100 * threshold)
+    differing = _differing_bits(*[[F.col(f"{side}.{word}") for word in _PARITIES] for side in (a, b)])
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def sketch_similarity(a: Column, b: Column) -> Column:
     """Estimated share of common samples, from the number of bits in which two sketches differ."""
     words = range(SKETCH_BITS // 64)
-    differing = reduce(lambda x, y: x + y, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in words])
-    free = F.greatest(1 - 2 * differing / SKETCH_BITS, F.lit(1e-9))
+    free = F.greatest(1 - 2 * _differing_bits([a[i] for i in words], [b[i] for i in words]) / SKETCH_BITS, F.lit(1e-9))
     return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(free)
 
 
@@ -114,7 +146,8 @@ def _as_similar(a: Column, b: Column, threshold: float) -> Column:
 def _sets_of(rows: DataFrame, signed: DataFrame, source: DataFrame, width: int) -> DataFrame:
     """The full shingle sets of some rows, computed anew from their texts."""
     wanted = staged(signed.select("row", "doc_id", "text_key").join(rows.distinct(), "row"), "wanted")
-    texts, wanted = source.alias("t"), small_or_shuffled(wanted).alias("w")
+    texts, _ = split_by_key(source, wanted, ["doc_id", "text_key"])
+    texts, wanted = texts.alias("t"), small_or_shuffled(wanted).alias("w")
     same = F.expr("t.doc_id <=> w.doc_id and t.text_key = w.text_key")
     return staged(texts.join(wanted, same).select("w.row", _full_sets(width)("t.text").alias("shingles")), "shingles")
 
@@ -224,10 +257,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     many = staged(many.join(groups, many["row"] == groups["node"], "left").select(
         "row", F.coalesce("component", "row").alias("label")), "many")
     if not many.isEmpty():
-        rare = _rare_shingles(_sets_of(many.select("row"), sets, source, shingle_words).join(many, "row"), threshold)
-        rare = staged(_several_groups(staged(rare, "rare"), "shingle").join(sets.select("row", "sketch"), "row"), "rare")
+        full = _sets_of(many.select("row"), sets, source, shingle_words)
+        rare = staged(_rare_shingles(full.join(many, "row"), threshold), "rare")
+        maps = full.select("row", _parity_maps()("shingles").alias("map"))
+        maps = staged(maps.select("row", *[F.col("map")[i].alias(word) for i, word in enumerate(_PARITIES)]), "parities")
+        rare = staged(_several_groups(rare, "shingle").join(maps, "row"), "rare")
         meet = F.expr("a.shingle = b.shingle and a.seeks = b.main and a.label <> b.label and a.n <= b.n")
-        found = _seeking(rare.where("rarest")).alias("a").join(rare.alias("b"), meet & maybe("a.sketch", "b.sketch"))
+        found = _seeking(rare.where("rarest")).alias("a").join(rare.alias("b"), meet & _may_be_similar("a", "b", threshold))
         across = confirmed(staged(found.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), "pairs"))
         if not across.isEmpty():
             groups = connected_components(links.unionByName(across))

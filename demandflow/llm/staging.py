@@ -22,6 +22,9 @@ from demandflow.config import shared_dir
 #: The largest table that a join may send to every executor.
 BROADCAST_BYTES = 10 << 20
 
+#: Rows whose hashes a join may send to every executor, so that other texts stay out of its shuffle.
+FILTER_ROWS = 4_000_000
+
 #: Text sent to a Python worker at a time. Work arrays take some ten times as much.
 BATCH_BYTES = 2 << 20
 
@@ -83,6 +86,19 @@ def small_or_shuffled(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
+def split_by_key(docs: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows of ``docs`` whose keys may be in ``wanted``, rows whose keys are not), for joins that shuffle texts.
+
+    ``wanted`` is a staged table. Keys are told apart by a 64-bit hash, so a join on the keys themselves must follow.
+    With too many rows in ``wanted``, all rows count as possible matches.
+    """
+    if wanted.count() > FILTER_ROWS:
+        return docs, docs.limit(0)
+    hashed = docs.withColumn("_hash", F.xxhash64(*keys))
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    return tuple(hashed.join(hashes, "_hash", how).drop("_hash") for how in ("left_semi", "left_anti"))
+
+
 def keep_decided(docs: DataFrame, decisions: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Rows of ``docs`` that ``decisions`` keeps.
 

@@ -99,6 +99,29 @@ def test_near_duplicates_among_pages_of_one_template(monkeypatch, spark, bucket_
     assert found == dict(enumerate(group)) and 150 <= len(set(group)) < 190
 
 
+def test_pages_below_the_threshold_are_not_joined_to_each_other(monkeypatch, spark):
+    # Made-up pages, most of them about 60 % alike; the last is a near copy of the first.
+    monkeypatch.setattr(near_dedup, "BUCKET_PAIRS", 0)
+    draw, staged, pairs = random.Random(3), near_dedup.staged, []
+    template = [f"common{i}" for i in range(100)]
+    pages = [" ".join(template + [f"w{p}x{i}" for p in sorted(draw.sample(range(30), 6)) for i in range(8)]) for _ in range(80)]
+    pages.append(pages[0] + " more")
+
+    def counted(df, name):
+        table = staged(df, name)
+        if name == "pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_dedup, "staged", counted)
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, pages)]
+    links = [(a, b) for a in range(81) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert all(found[a] == found[b] for a, b in links) and found[80] == found[0]
+    assert pairs[-1] < 500
+
+
 def test_broadcasts_are_bounded_by_bytes(spark):
     rows = spark.range(100).selectExpr("id", "sequence(1L, if(id = 0, 2000000L, 1L)) AS places")
     hint = "ResolvedHint (strategy=broadcast)"
