@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandflow.llm.exact_dedup import exact_duplicates
-from demandflow.llm.staging import keep_decided, small_batches, small_or_shuffled, staged
+from demandflow.llm.staging import keep_decided, small_batches, small_or_shuffled, split_by_key, staged
 from demandflow.llm.suffix_arrays import common_prefixes, suffix_order, words
 from demandflow.llm.tables import documents
 from demandflow.llm.text import mix, powers, runs, text_bytes
@@ -212,7 +212,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.when(divided, F.pmod(F.xxhash64("row"), parts)).otherwise(F.lit(-1)).cast("long").alias("part"),
         "start", "n")).alias("places"))
     wanted = staged(marked.select("row", "doc_id", "text_key").join(places, "row"), "places")
-    texts, wanted = docs.alias("t"), small_or_shuffled(wanted).alias("w")
+    texts, _ = split_by_key(docs, wanted, ["doc_id", "text_key"])
+    texts, wanted = texts.alias("t"), small_or_shuffled(wanted).alias("w")
     same = F.expr("t.doc_id <=> w.doc_id and t.text_key = w.text_key")
     pieces = texts.join(wanted, same).select("w.row", "t.text", "w.places").mapInArrow(
         _cut, "shard long, part long, row long, start int, bytes binary")
@@ -240,8 +241,10 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     copies = staged(exact_duplicates(docs, digest=lambda text: F.sha2(text, 256)), "copies")
     spans = repeated_spans(keep_decided(docs, copies, {"doc_id": F.col("doc_id"), "text_sha256": digest}))
     copied = staged(copies.where("group_size > 1").select("text_sha256").distinct(), "copied")
-    d, s = docs.withColumns({"text_key": F.xxhash64("text"), "text_sha256": digest}).alias("d"), small_or_shuffled(spans).alias("s")
+    cut, whole = split_by_key(docs.withColumns({"text_key": F.xxhash64("text"), "text_sha256": digest}), spans, ["doc_id", "text_key"])
+    d, s = cut.alias("d"), small_or_shuffled(spans).alias("s")
     joined = d.join(s, F.expr("d.doc_id <=> s.doc_id and d.text_key = s.text_key"), "left").select("d.*", "s.spans")
+    joined = joined.unionByName(whole, allowMissingColumns=True)
     joined = joined.join(small_or_shuffled(copied).withColumn("copied", F.lit(True)), "text_sha256", "left")
     length = F.octet_length("text").cast("long")
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), length.alias("end")))

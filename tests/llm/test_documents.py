@@ -129,6 +129,18 @@ def test_broadcasts_are_bounded_by_bytes(spark):
     assert hint in staging.small_or_shuffled(rows.where("id > 0"))._jdf.queryExecution().analyzed().toString()
 
 
+def test_rows_without_a_match_stay_out_of_joins(monkeypatch, spark):
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (None, None), (4, "d")], "doc_id long, text string")
+    wanted = docs.where("text = 'b' or text is null")
+
+    def texts():
+        return [sorted(str(r.text) for r in part.collect()) for part in staging.split_by_key(docs, wanted, ["doc_id", "text"])]
+
+    assert texts() == [["None", "b"], ["a", "d"]]
+    monkeypatch.setattr(staging, "FILTER_ROWS", 1)
+    assert texts() == [["None", "a", "b", "d"], []]
+
+
 def test_common_lines_match_reference_sql(spark, docs, rows):
     ids = docs.where("doc_id is not null")
     documents = ids.select("doc_id", "text").toPandas()
