@@ -40,6 +40,22 @@ def test_training_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch):
     assert seen == [(1, 100), (4, 100)]
 
 
+def test_trees_grow_on_checkpointed_rows(spark, monkeypatch):
+    config = forecasting.CALENDAR.with_trees(2, 1)
+    rows = spark.range(100).select(*[F.col("id").alias(c) for c in (*config.numeric, config.label)],
+                                   *[F.lit("a").alias(c) for c in config.categories])
+    fit, plans = forecasting.GBTRegressor._fit, []
+
+    def watched(self, dataset):
+        plans.append(dataset._jdf.queryExecution().executedPlan().toString())
+        return fit(self, dataset)
+
+    monkeypatch.setattr(forecasting.GBTRegressor, "_fit", watched)
+    model = forecasting.fit(rows, config)
+    assert len(plans) == 1 and "Scan ExistingRDD" in plans[0] and "InMemoryTableScan" not in plans[0]
+    assert model.stages[-1].getNumTrees == 1
+
+
 def test_every_core_trains_on_as_many_tasks_as_the_others():
     assert forecasting.training_tasks(0, 12) == 1
     assert forecasting.training_tasks(85_000, 12) == 9
